@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from clickwave.operators import prefix, windows
 
-ONE_MS = F.expr("INTERVAL 1 MILLISECOND")
+
+
+def one_ms():
+    return F.expr("INTERVAL 1 MILLISECOND")
 
 
 def _interval(delay: str):
@@ -27,7 +30,7 @@ def with_prev_max(clicks: DataFrame, ts_col: str = "ts") -> DataFrame:
 
 
 def watermark_of(prev_max, delay: str):
-    return prev_max - _interval(delay) - ONE_MS
+    return prev_max - _interval(delay) - one_ms()
 
 
 def watermark_bounded(clicks: DataFrame, delay: str = "5 seconds") -> DataFrame:
@@ -87,7 +90,7 @@ def watermark_delay_sweep(clicks: DataFrame, delays_seconds=(0, 1, 5), window_ms
     aggs = [F.count(F.lit(1)).alias("rows")]
     for d in delays_seconds:
         shifted = F.col("prev_max") - _interval(f"{d} seconds")
-        aggs.append(F.count_if(known & (F.col("ts") <= shifted - ONE_MS)).alias(f"behind_{d}"))
+        aggs.append(F.count_if(known & (F.col("ts") <= shifted - one_ms())).alias(f"behind_{d}"))
         aggs.append(F.count_if(known & (end <= shifted)).alias(f"dropped_{d}"))
     wide = rows.agg(*aggs)
     per_delay = F.array(
