@@ -48,7 +48,7 @@ def udtf_flat_map(df: DataFrame, fn: Callable[[dict], Iterable[tuple]], schema:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [out for rec in batch.to_dict("records") for out in fn(rec)]
+            rows = [out for rec in _records(batch, list(batch.columns)) for out in fn(rec)]
             yield pd.DataFrame.from_records(rows, columns=names)
 
     return df.mapInPandas(run, out_schema)
@@ -87,15 +87,117 @@ def udf_partition_map(
 
 _PARTIAL = T.StructType(
     [
-        T.StructField("_key", T.BinaryType()),
+        T.StructField("_key", T.StringType()),
         T.StructField("_rank", T.LongType()),
         T.StructField("_state", T.BinaryType()),
     ]
 )
 
 
+def _records(pdf: pd.DataFrame, cols: list[str]) -> list[dict]:
+    """Rows as dicts, built from column lists (much faster than ``to_dict``)."""
+    columns = [pdf[c].tolist() for c in cols]
+    return [dict(zip(cols, values)) for values in zip(*columns)]
+
+
 def _group_key(keys: list[str]) -> Column:
-    return F.to_json(F.struct(*[F.col(k) for k in keys])) if keys else F.lit("")
+    return F.to_json(F.struct(*[F.col(k) for k in keys])) if keys else F.lit("{}")
+
+
+def per_group(
+    df: DataFrame,
+    group_cols: list[str],
+    order_cols: list[str],
+    fn: Callable[[pd.DataFrame], pd.DataFrame | dict | list[dict]],
+    schema: str | T.StructType,
+) -> DataFrame:
+    """Call ``fn`` once per group, each group's rows sorted by ``order_cols``.
+
+    ``fn`` returns a DataFrame, or one record (dict) or a list of records;
+    records of many groups are gathered into one frame per batch.
+
+    Rows are hash-partitioned by the group and sorted within partitions, and
+    one ``mapInPandas`` pass walks each partition's Arrow batches, so a Python
+    call serves many groups.  A group cut by a batch boundary is carried into
+    the next batch.
+    """
+    staged = df.repartition(*group_cols).sortWithinPartitions(*group_cols, *order_cols)
+    out_type = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+    names = [f.name for f in out_type.fields]
+
+    def emit(done: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        frames, records = [], []
+        for _, g in done.groupby(group_cols, sort=False, dropna=False):
+            out = fn(g)
+            if isinstance(out, dict):
+                records.append(out)
+            elif isinstance(out, list):
+                records.extend(out)
+            elif out is not None and len(out):
+                frames.append(out)
+        if records:
+            frames.append(pd.DataFrame.from_records(records, columns=names))
+        if frames:
+            yield pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pending = None
+        for batch in batches:
+            if pending is not None and len(pending):
+                batch = pd.concat([pending, batch], ignore_index=True)
+            if batch.empty:
+                continue
+            last = batch[group_cols].iloc[-1]
+            same = pd.Series(True, index=batch.index)
+            for c in group_cols:
+                same &= (batch[c] == last[c]) | (batch[c].isna() & pd.isna(last[c]))
+            pending = batch[same]
+            done = batch[~same]
+            if len(done):
+                yield from emit(done)
+        if pending is not None and len(pending):
+            yield from emit(pending)
+
+    return staged.mapInPandas(run, schema)
+
+
+def _fold_in_two_phases(
+    data: DataFrame,
+    group_cols: list[str],
+    order_col: str,
+    in_cols: list[str],
+    start: Callable[[list[dict]], Any],
+    combine: Callable[[Any, Any], Any],
+    finish: Callable[[str, Any], dict],
+    out_schema: T.StructType,
+) -> DataFrame:
+    """Fold every arrival bucket of a group, then fold the buckets' states in order."""
+    plan = prefix.plan_buckets(data, order_col)
+    staged = data.select(_group_key(group_cols).alias("_gk"), plan.column(), *[F.col(c) for c in in_cols])
+
+    def fold_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
+        state = start(_records(pdf, in_cols))
+        return {"_key": pdf["_gk"].iloc[0], "_rank": int(pdf[prefix.BUCKET].iloc[0]), "_state": pickle.dumps(state)}
+
+    partial = per_group(staged, ["_gk", prefix.BUCKET], [order_col], fold_bucket, _PARTIAL)
+
+    def fold_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        states = [pickle.loads(b) for b in pdf["_state"]]
+        acc = states[0]
+        for st in states[1:]:
+            acc = combine(acc, st)
+        return finish(pdf["_key"].iloc[0], acc)
+
+    return per_group(partial, ["_key"], ["_rank"], fold_group, out_schema)
+
+
+def _unpack_key(folded: DataFrame, data: DataFrame, group_cols: list[str], value_cols: list[str]) -> DataFrame:
+    if not group_cols:
+        return folded.select(*value_cols)
+    key_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data.select(*group_cols).schema.fields)
+    return folded.select(F.from_json("_gk", key_schema).alias("_k"), *value_cols).select(
+        *[F.col(f"_k.{c}").alias(c) for c in group_cols], *value_cols
+    )
 
 
 def udaf_reduce(
@@ -123,43 +225,19 @@ def udaf_reduce(
     if window is not None:
         data = windows.assign_windows(df, ts_col, window[0], window[1])
         group_cols = ["window_start", "window_end", *group_cols]
-    plan = prefix.plan_buckets(data, order_col)
-    staged = data.select(
-        _group_key(group_cols).alias("_gk"),
-        plan.column(),
-        F.col(order_col).alias("_order"),
-        *[F.col(c) for c in value_cols],
-    )
 
-    def fold_rows(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_order")
-        records = pdf[value_cols].to_dict("records")
-        acc = records[0]
+    def start(records: list[dict]) -> dict:
+        acc = {c: records[0][c] for c in value_cols}
         for rec in records[1:]:
-            acc = reduce_fn(acc, rec)
-        return pd.DataFrame(
-            {"_key": [pdf["_gk"].iloc[0].encode()], "_rank": [int(pdf[prefix.BUCKET].iloc[0])], "_state": [pickle.dumps(acc)]}
-        )
+            acc = reduce_fn(acc, {c: rec[c] for c in value_cols})
+        return acc
 
-    partial = staged.groupBy("_gk", prefix.BUCKET).applyInPandas(fold_rows, _PARTIAL)
+    def finish(gk: str, acc: dict) -> dict:
+        return {"_gk": gk, **{c: acc.get(c) for c in value_cols}}
 
     out_schema = T.StructType([T.StructField("_gk", T.StringType())] + value_type.fields)
-
-    def fold_partials(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_rank")
-        states = [pickle.loads(s) for s in pdf["_state"]]
-        acc = states[0]
-        for st in states[1:]:
-            acc = reduce_fn(acc, st)
-        row = {"_gk": pdf["_key"].iloc[0].decode()}
-        row.update({c: acc.get(c) for c in value_cols})
-        return pd.DataFrame([row], columns=["_gk", *value_cols])
-
-    folded = partial.groupBy("_key").applyInPandas(fold_partials, out_schema)
-    key_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data.select(*group_cols).schema.fields)
-    if not group_cols:
-        return folded.drop("_gk")
-    return folded.select(F.from_json("_gk", key_schema).alias("_k"), *value_cols).select("_k.*", *value_cols)
+    folded = _fold_in_two_phases(data, group_cols, order_col, [order_col, *value_cols], start, reduce_fn, finish, out_schema)
+    return _unpack_key(folded, data, group_cols, value_cols)
 
 
 def udaf_window_aggregate(
@@ -186,56 +264,37 @@ def udaf_window_aggregate(
     Columns: ``window_start, window_end, *keys, value``.
     """
     ship_code(df.sparkSession)
+    import json
+
     data = windows.assign_windows(df, ts_col, size, slide)
     group_cols = ["window_start", "window_end", *keys]
-    in_cols = [c for c in df.columns]
-    staged = data.select(_group_key(group_cols).alias("_gk"), *[F.col(c) for c in in_cols], "window_start", "window_end")
+    in_cols = list(df.columns)
     out_type = T._parse_datatype_string(result_type)
     out_schema = T.StructType([T.StructField("_gk", T.StringType()), T.StructField("value", out_type)])
 
-    def finish(gk: str, acc: Any) -> pd.DataFrame:
+    def start(records: list[dict]) -> Any:
+        acc = create()
+        for rec in records:
+            acc = add(acc, rec)
+        return acc
+
+    def finish(gk: str, acc: Any) -> dict:
         value = result(acc)
         if finisher is not None:
-            import json
-
             key = json.loads(gk)
             value = finisher({k: key.get(k) for k in keys}, key.get("window_start"), key.get("window_end"), value)
-        return pd.DataFrame({"_gk": [gk], "value": [value]})
+        return {"_gk": gk, "value": value}
 
-    if merge is None:
+    if merge is not None:
+        folded = _fold_in_two_phases(data, group_cols, order_col, in_cols, start, merge, finish, out_schema)
+    else:
+        staged = data.select(_group_key(group_cols).alias("_gk"), *[F.col(c) for c in in_cols])
 
         def whole(pdf: pd.DataFrame) -> pd.DataFrame:
-            acc = create()
-            for rec in pdf.sort_values(order_col)[in_cols].to_dict("records"):
-                acc = add(acc, rec)
-            return finish(pdf["_gk"].iloc[0], acc)
+            return finish(pdf["_gk"].iloc[0], start(_records(pdf, in_cols)))
 
-        folded = staged.groupBy("_gk").applyInPandas(whole, out_schema)
-    else:
-        plan = prefix.plan_buckets(data, order_col)
-        staged = staged.withColumn(prefix.BUCKET, F.expr(f"`{order_col}` div {plan.width}"))
-
-        def part(pdf: pd.DataFrame) -> pd.DataFrame:
-            acc = create()
-            for rec in pdf.sort_values(order_col)[in_cols].to_dict("records"):
-                acc = add(acc, rec)
-            return pd.DataFrame(
-                {"_key": [pdf["_gk"].iloc[0].encode()], "_rank": [int(pdf[prefix.BUCKET].iloc[0])], "_state": [pickle.dumps(acc)]}
-            )
-
-        def combine(pdf: pd.DataFrame) -> pd.DataFrame:
-            pdf = pdf.sort_values("_rank")
-            accs = [pickle.loads(s) for s in pdf["_state"]]
-            acc = accs[0]
-            for other in accs[1:]:
-                acc = merge(acc, other)
-            return finish(pdf["_key"].iloc[0].decode(), acc)
-
-        partial = staged.groupBy("_gk", prefix.BUCKET).applyInPandas(part, _PARTIAL)
-        folded = partial.groupBy("_key").applyInPandas(combine, out_schema)
-
-    key_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data.select(*group_cols).schema.fields)
-    return folded.select(F.from_json("_gk", key_schema).alias("_k"), "value").select("_k.*", "value")
+        folded = per_group(staged, ["_gk"], [order_col], whole, out_schema)
+    return _unpack_key(folded, data, group_cols, ["value"])
 
 
 def udf_window_process(
@@ -249,6 +308,8 @@ def udf_window_process(
 ) -> DataFrame:
     """Call ``fn(key, start, end, rows)`` once per window (and key) with all its rows.
 
+    ``fn`` returns a DataFrame, a record (dict) or a list of records.
+
     The function sees the whole window, so a window's rows must fit one
     task's memory; prefer :func:`udaf_window_aggregate` for large windows.
     """
@@ -257,9 +318,7 @@ def udf_window_process(
     group_cols = ["window_start", "window_end", *keys]
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        first = pdf.iloc[0]
-        key = {k: first[k] for k in keys}
-        rows = pdf.drop(columns=["window_start", "window_end"])
-        return fn(key, first["window_start"], first["window_end"], rows)
+        key = {k: pdf[k].iat[0] for k in keys}
+        return fn(key, pdf["window_start"].iat[0], pdf["window_end"].iat[0], pdf)
 
-    return data.groupBy(*group_cols).applyInPandas(run, schema)
+    return per_group(data, group_cols, [], run, schema)
