@@ -56,13 +56,28 @@ def truncate_to_millis(col: F.Column) -> F.Column:
     return F.timestamp_millis(F.unix_millis(col))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A small table written as one row group is read by a single task, which
+    would then run every narrow step after the scan alone.  Large inputs are
+    split by the reader into many partitions and are returned unchanged, so
+    no shuffle is added where the scan is already parallel.  Only the
+    partition count is planned here; no job runs.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one project table with its declared column types."""
     df = spark.read.parquet(table_path(data_dir, name))
     schema = SCHEMAS.get(name)
-    if schema is None:
-        return df
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    if schema is not None:
+        df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spread(df)
 
 
 def read_clicks(spark: SparkSession, data_dir: str, name: str = "web_clicks") -> DataFrame:
