@@ -24,7 +24,7 @@ def write_lines(lines: DataFrame, path: str, col: str = "line") -> None:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"))
+    return spark.read.text(path, lineSep="\n").select(F.col("value").alias("line"))
 
 
 def write_blocks(blocks: DataFrame, path: str, col: str = "block") -> None:
@@ -39,7 +39,7 @@ def write_blocks(blocks: DataFrame, path: str, col: str = "block") -> None:
 def read_blocks(spark: SparkSession, path: str) -> DataFrame:
     """Read leaderboard blocks back: a block ends with its closing rule line,
     and the next one starts with a rule line."""
-    files = spark.read.option("wholetext", "true").text(path)
+    files = spark.read.text(path, wholetext=True)
     boundary = "(?<=" + formats.RULE + "\n)(?=" + formats.RULE[0] + ")"
     parts = F.split(F.col("value"), boundary, -1)
     return files.select(F.explode(parts).alias("block")).where(F.col("block") != "")

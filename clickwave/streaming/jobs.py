@@ -10,6 +10,7 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from clickwave.operators import transforms, windows
@@ -101,7 +102,7 @@ def start_click_ingest(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt in ("json", "csv"):
-        schema = CLICKS_SCHEMA.add("_corrupt_record", "string")
+        schema = T.StructType(list(CLICKS_SCHEMA.fields) + [T.StructField("_corrupt_record", T.StringType())])
         raw = reader.schema(schema).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record").load(in_dir)
         bad = F.col("_corrupt_record").isNotNull() | F.col("seq").isNull()
     else:

@@ -32,10 +32,10 @@ def numbered_line_stream(spark: SparkSession, folder: str, max_files_per_trigger
     Each file is read whole so its lines can be numbered; ``file_name`` is the
     path relative to ``folder``.
     """
-    reader = spark.readStream.option("wholetext", "true").option("recursiveFileLookup", "true")
+    reader = spark.readStream.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.text(folder)
+    files = reader.text(folder, wholetext=True)
     body = F.regexp_replace(F.col("value"), "\n$", "")
     lines = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
     return files.select(
