@@ -32,7 +32,7 @@ def write_blocks(blocks: DataFrame, path: str, col: str = "block") -> None:
 
     Every block ends with a newline, which the line separator supplies.
     """
-    text = F.regexp_replace(F.col(col), "\n$", "")
+    text = F.regexp_replace(F.col(col), "\n\\z", "")
     blocks.select(text.alias("value")).write.mode("errorifexists").option("lineSep", "\n").text(path)
 
 

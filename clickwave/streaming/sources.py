@@ -36,7 +36,7 @@ def numbered_line_stream(spark: SparkSession, folder: str, max_files_per_trigger
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.text(folder, wholetext=True)
-    body = F.regexp_replace(F.col("value"), "\n$", "")
+    body = F.regexp_replace(F.col("value"), "\n\\z", "")
     lines = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
     return files.select(
         _relative(F.col("_metadata.file_path"), _root_path(folder)).alias("file_name"),
