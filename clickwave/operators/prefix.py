@@ -114,15 +114,19 @@ def running(
         bucket = plan.column()
         broadcast_carry = broadcast_carry or (not keys and plan.count <= BROADCAST_BUCKETS)
     keyed = df.select("*", key_struct(list(keys)), bucket.alias(BUCKET))
-    frame_end = Window.currentRow if inclusive else -1
-    w_in = (
-        Window.partitionBy(KEY, BUCKET)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, frame_end)
-    )
-    inner = keyed.withColumn("_inner", agg(value).over(w_in))
-
-    per_bucket = keyed.groupBy(KEY, BUCKET).agg(agg(value).alias("_bv"))
+    ordered = Window.partitionBy(KEY, BUCKET).orderBy(*order)
+    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inner = keyed.withColumn("_incl", agg(value).over(upto))
+    if inclusive:
+        inner = inner.withColumn("_inner", F.col("_incl"))
+    else:
+        inner = inner.withColumn("_inner", agg(value).over(ordered.rowsBetween(Window.unboundedPreceding, -1)))
+
+    # A bucket's total is the inclusive running value at its last row.  Taking
+    # it from the windowed rows (already partitioned by key and bucket) reuses
+    # their exchange, so the input is scanned and shuffled once.
+    last = F.struct(*[F.col(c) for c in order])
+    per_bucket = inner.groupBy(KEY, BUCKET).agg(F.max_by("_incl", last).alias("_bv"))
     w_carry = Window.orderBy(BUCKET) if not keys else Window.partitionBy(KEY).orderBy(BUCKET)
     w_carry = w_carry.rowsBetween(Window.unboundedPreceding, -1)
     folded = (carry_agg or agg)(F.col("_bv")).over(w_carry)
@@ -133,7 +137,7 @@ def running(
         carry = F.broadcast(carry)
     joined = inner.join(carry, [KEY, BUCKET], "left")
     return joined.withColumn(out, combine(F.col("_carry"), F.col("_inner"))).drop(
-        KEY, BUCKET, "_inner", "_carry"
+        KEY, BUCKET, "_inner", "_incl", "_carry"
     )
 
 

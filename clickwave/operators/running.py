@@ -111,31 +111,34 @@ def running_url_sets(clicks: DataFrame, user_col: str = "user_name", url_col: st
     """After each click, the sorted set of distinct non-null URLs its user has
     visited so far, emitted even when unchanged.
 
-    Each ``(user, url)`` enters the set at its first arrival, found by an
-    aggregate and joined back on ``(user, url, seq)`` so a hot pair does not
-    skew the join.  Columns: ``at_seq, user_name, urls``.
+    Each ``(user, url)`` enters the set at its first arrival.  A user's URLs are
+    sorted once, with their first arrivals; every click then keeps the entries
+    that arrived by its own seq, so no row sorts anything.  The sorted list is
+    joined to the clicks per ``(user, arrival bucket)``, so a hot user's clicks
+    are spread over many tasks.  Columns: ``at_seq, user_name, urls``.
     """
     rows = clicks.select("seq", user_col, url_col)
+    plan = prefix.plan_buckets(rows, "seq")
+    keyed = rows.select("seq", user_col, prefix.key_struct([user_col]), plan.column())
     firsts = (
         rows.where(F.col(url_col).isNotNull())
         .groupBy(prefix.key_struct([user_col]), url_col)
-        .agg(F.min("seq").alias("seq"))
-        .withColumn("_new", F.col(url_col))
-        .drop(url_col)
+        .agg(F.min("seq").alias("first_seq"))
     )
-    marked = rows.select("*", prefix.key_struct([user_col])).join(
-        firsts, [prefix.KEY, "seq"], "left"
-    ).drop(prefix.KEY)
-    out = prefix.running(
-        marked,
-        F.col("_new"),
-        F.collect_list,
-        lambda carry, inner: F.array_sort(F.concat(F.coalesce(carry, F.array().cast("array<string>")), inner)),
-        "urls",
-        keys=[user_col],
-        carry_finish=F.flatten,
+    sorted_urls = firsts.groupBy(prefix.KEY).agg(
+        F.array_sort(F.collect_list(F.struct(F.col(url_col).alias("u"), F.col("first_seq").alias("f")))).alias("_urls")
+    )
+    # One copy of a user's list per arrival bucket holding the user's clicks,
+    # cut to the URLs that arrived before the bucket ended.
+    buckets = keyed.groupBy(prefix.KEY, prefix.BUCKET).agg(F.max("seq").alias("_last"))
+    per_bucket = buckets.join(sorted_urls, prefix.KEY, "left").select(
+        prefix.KEY,
+        prefix.BUCKET,
+        F.filter(F.coalesce("_urls", F.array().cast("array<struct<u:string,f:bigint>>")), lambda e: e["f"] <= F.col("_last")).alias("_urls"),
     )
-    return out.select(F.col("seq").alias("at_seq"), user_col, "urls")
+    joined = keyed.join(per_bucket, [prefix.KEY, prefix.BUCKET], "left")
+    so_far = F.transform(F.filter("_urls", lambda e: e["f"] <= F.col("seq")), lambda e: e["u"])
+    return joined.select(F.col("seq").alias("at_seq"), user_col, so_far.alias("urls"))
 
 
 def running_word_count(lines: DataFrame) -> DataFrame:
