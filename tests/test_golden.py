@@ -192,3 +192,26 @@ def test_prefix_scan_independent_of_bucket_width(spark):
         b = prefix.Buckets("seq", width, 0)
         got = prefix.running(df, F.lit(1).cast("long"), F.sum, prefix.sum_of, "clicks", keys=["user_name"], bucket=b.column())
         assert rows(got.withColumnRenamed("seq", "at_seq"), "at_seq", "clicks") == want
+
+
+def test_literal_sources(spark):
+    from clickwave.sources.literals import source_sequence, source_values
+
+    assert [r["value"] for r in source_sequence(spark, 7, 10).orderBy("value").collect()] == [7, 8, 9, 10]
+    vals = source_values(spark, [(1,), (2,), (3,), (4,), (5,), (6,)], "value int")
+    assert [(r["seq"], r["value"]) for r in vals.orderBy("seq").collect()] == [(i, i + 1) for i in range(6)]
+
+
+def test_co_map_labels(spark):
+    ints = spark.createDataFrame([(1,), (None,), (-2147483648,)], "value int")
+    longs = spark.createDataFrame([(-9223372036854775808,), (6,)], "value bigint")
+    out = transforms.co_map_streams(ints, longs, transforms.source_label("Source 1"), transforms.source_label("Source 2"))
+    assert sorted(r["line"] or "" for r in out.collect()) == sorted(
+        ["Source 1: 1", "", "Source 1: -2147483648", "Source 2: -9223372036854775808", "Source 2: 6"]
+    )
+
+
+def test_utf16_length(spark):
+    df = spark.createDataFrame([("ab",), ("é",), ("\U0001F600x",), ("",), (None,)], "url string")
+    got = [r[0] for r in df.select(formats.utf16_length(F.col("url"))).collect()]
+    assert got == [2, 1, 3, 0, None]
