@@ -19,18 +19,23 @@ from clickwave.operators.transforms import tokenize_words
 LINES_PER_BUCKET = 1024
 
 
-def running_user_clicks(clicks: DataFrame, user_col: str = "user_name") -> DataFrame:
+def running_user_clicks(
+    clicks: DataFrame, user_col: str = "user_name", plan: prefix.Buckets | None = None
+) -> DataFrame:
     """After each click, the number of clicks its user has made so far.
 
     Columns: ``at_seq, user_name, clicks``.  A null user is one user.
     """
+    rows = clicks.select("seq", user_col)
+    plan = plan or prefix.plan_buckets(rows, "seq")
     out = prefix.running(
-        clicks.select("seq", user_col),
+        rows,
         F.lit(1).cast("long"),
         F.sum,
         prefix.sum_of,
         "clicks",
         keys=[user_col],
+        bucket=plan.column(),
     )
     return out.select(F.col("seq").alias("at_seq"), user_col, "clicks")
 
@@ -42,13 +47,22 @@ def running_click_leader(clicks: DataFrame, user_col: str = "user_name") -> tupl
     Returns ``(leaders, per_user)``: leaders has ``at_seq, leader, clicks``;
     per_user is the running click count of every row (the side output).
     """
-    per_user = running_user_clicks(clicks, user_col)
+    # One bucket plan serves both scans: planning the second from the first
+    # scan's output would run the whole first scan just for its seq range.
+    plan = prefix.plan_buckets(clicks.select("seq"), "seq")
+    per_user = running_user_clicks(clicks, user_col, plan)
     ranked = per_user.select(
         "at_seq",
         F.struct(F.col("clicks"), F.col("at_seq").alias("seq"), F.col(user_col).alias("user")).alias("s"),
     )
     best = prefix.running(
-        ranked.withColumnRenamed("at_seq", "seq"), F.col("s"), F.max, prefix.greatest_of, "best"
+        ranked.withColumnRenamed("at_seq", "seq"),
+        F.col("s"),
+        F.max,
+        prefix.greatest_of,
+        "best",
+        bucket=plan.column(),
+        broadcast_carry=plan.count <= prefix.BROADCAST_BUCKETS,
     )
     leaders = best.select(
         F.col("seq").alias("at_seq"),
