@@ -1,6 +1,7 @@
 """Standalone jobs with input and output paths as parameters.
 
     python -m clickwave.jobs hot-items   --input CSV_DIR --output OUT [--quarantine Q] [--strict]
+    python -m clickwave.jobs parse-behavior --input CSV_DIR --output OUT [--quarantine Q] [--strict]
     python -m clickwave.jobs word-count  --input TEXT_DIR --output OUT
     python -m clickwave.jobs ingest-clicks --input CLICK_DIR --output OUT --rejects R --checkpoint CK [--format json]
 
@@ -33,6 +34,19 @@ def hot_items_job(spark: SparkSession, input_dir: str, output: str, quarantine:
     ranking.hot_items(lines, n=n, strict=strict).write.mode("errorifexists").parquet(output)
 
 
+def parse_behavior_job(
+    spark: SparkSession, input_dir: str, output: str, quarantine: str | None = None, strict: bool = False
+) -> None:
+    """Parse behaviour CSV files into typed records.  Malformed lines go to the
+    quarantine with file name and line number; in strict mode the first one
+    fails the job instead."""
+    use_utc(spark)
+    lines = read_numbered_lines(spark, input_dir)
+    if quarantine and not strict:
+        behavior.malformed_lines(lines).write.mode("errorifexists").parquet(quarantine)
+    behavior.valid_records(behavior.parse_behavior_lines(lines, strict)).write.mode("errorifexists").parquet(output)
+
+
 def word_count_job(spark: SparkSession, input_dir: str, output: str) -> None:
     """Read text files as numbered lines and write the running count of every token."""
     use_utc(spark)
@@ -56,6 +70,11 @@ def main(argv: list[str] | None = None) -> int:
     hot.add_argument("--quarantine")
     hot.add_argument("--strict", action="store_true")
     hot.add_argument("--top", type=int, default=5)
+    parse = sub.add_parser("parse-behavior")
+    parse.add_argument("--input", required=True)
+    parse.add_argument("--output", required=True)
+    parse.add_argument("--quarantine")
+    parse.add_argument("--strict", action="store_true")
     wc = sub.add_parser("word-count")
     wc.add_argument("--input", required=True)
     wc.add_argument("--output", required=True)
@@ -71,6 +90,8 @@ def main(argv: list[str] | None = None) -> int:
     try:
         if args.job == "hot-items":
             hot_items_job(spark, args.input, args.output, args.quarantine, args.strict, args.top)
+        elif args.job == "parse-behavior":
+            parse_behavior_job(spark, args.input, args.output, args.quarantine, args.strict)
         elif args.job == "word-count":
             word_count_job(spark, args.input, args.output)
         else:

@@ -32,3 +32,49 @@ def test_word_count_job(spark, tmp_path):
     jobs.word_count_job(spark, src, out)
     got = sorted((r["line_no"], r["pos"], r["word"], r["running_count"]) for r in spark.read.parquet(out).collect())
     assert got == [(1, 0, "cat", 1), (1, 1, "cat", 2), (1, 2, "dog", 1), (2, 0, "", 1), (3, 0, "fish", 1), (3, 1, "", 2), (3, 2, "dog", 2)]
+
+
+def test_parse_behavior_job_strict_and_quarantine(spark, tmp_path):
+    import pytest
+
+    src = str(tmp_path / "csv")
+    # Made-up lines: one good, one short.
+    _write(src, "b.csv", ["u1,i1,c1,pv,60", "u2,i2"])
+    out, q = str(tmp_path / "out"), str(tmp_path / "q")
+    jobs.parse_behavior_job(spark, src, out, q)
+    assert spark.read.parquet(out).count() == 1
+    assert [(r["file_name"], r["line_no"]) for r in spark.read.parquet(q).collect()] == [("b.csv", 2)]
+    with pytest.raises(Exception):
+        jobs.parse_behavior_job(spark, src, str(tmp_path / "strict"), strict=True)
+
+
+def test_leaderboard_files_round_trip(spark, data_root, tmp_path):
+    from clickwave.plans import behavior
+    from clickwave.sources import sinks
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    run = str(tmp_path / "board")
+    blocks = behavior.hot_items_leaderboard_files(spark, data_dir, out_dir=run)
+    written = sorted(r["block"] for r in sinks.read_blocks(spark, f"{run}/blocks").collect())
+    assert written == sorted(r["block"] for r in blocks.collect())
+    assert spark.read.parquet(f"{run}/quarantine").count() > 0
+
+
+def test_labelled_lines_round_trip(spark, data_root, tmp_path):
+    from clickwave.plans import clicks
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    got = clicks.write_labelled_lines(spark, data_dir, label="", out_dir=str(tmp_path / "lines")).collect()
+    assert len(got) == 3000 and all(r["line"].startswith("Event{user='") for r in got)
+
+
+def test_leader_side_output(spark, data_root, tmp_path):
+    from clickwave.plans import clicks
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    side = str(tmp_path / "side")
+    leaders = clicks.running_click_leader(spark, data_dir, side_output_dir=side)
+    per_user = spark.read.parquet(side)
+    assert per_user.count() == leaders.count() == 3000
+    want = sorted(tuple(r) for r in clicks.running_user_clicks(spark, data_dir).collect())
+    assert sorted(tuple(r) for r in per_user.select("at_seq", "user_name", "clicks").collect()) == want
