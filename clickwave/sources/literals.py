@@ -1,6 +1,6 @@
 """Bounded sources from values held by the caller.
 
-These serve tests and small reference inputs; a job's real input comes from
+These serve tests and small fixed inputs; a job's real input comes from
 files and tables.  Position in the given order is kept as ``seq``, because a
 DataFrame has no order of its own.
 """

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns exactly the SQL's rows (as a multiset)."""
+"""Every job that has SQL of its expected result returns exactly the SQL's rows (as a multiset)."""
 
 import importlib
 import inspect
