@@ -40,6 +40,17 @@ def _flatten(df: DataFrame, *cols: str) -> DataFrame:
     )
 
 
+_UNITS = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600, "day": 86400, "days": 86400}
+
+
+def duration_micros(duration: str) -> int | None:
+    """Microseconds of a simple duration such as ``"10 seconds"``; None if not simple."""
+    parts = duration.split()
+    if len(parts) != 2 or parts[1] not in _UNITS or not parts[0].isdigit():
+        return None
+    return int(parts[0]) * _UNITS[parts[1]] * 1_000_000
+
+
 def window_counts(
     df: DataFrame,
     keys: list[str],
@@ -48,9 +59,31 @@ def window_counts(
     ts_col: str = "ts",
     count_col: str = "clicks",
 ) -> DataFrame:
-    """Rows per window and key.  Columns: ``window_start, window_end, *keys, count_col``."""
-    agg = _grouped(df, ts_col, keys, size, slide).agg(F.count(F.lit(1)).alias(count_col))
-    return _flatten(agg, *keys, count_col)
+    """Rows per window and key.  Columns: ``window_start, window_end, *keys, count_col``.
+
+    Sliding windows whose size is a multiple of the slide are counted per
+    slide-sized pane and key first, and only the pane counts are fanned out to
+    the ``size / slide`` windows holding them.  Counts add up, so the result
+    equals counting every window directly, but the fan-out and the second
+    shuffle see one row per pane and key instead of one per click.
+    """
+    size_us, slide_us = duration_micros(size), duration_micros(slide) if slide else None
+    if slide is None or size_us is None or slide_us is None or size_us % slide_us or size_us == slide_us:
+        agg = _grouped(df, ts_col, keys, size, slide).agg(F.count(F.lit(1)).alias(count_col))
+        return _flatten(agg, *keys, count_col)
+    us = F.unix_micros(F.col(ts_col))
+    pane = (us - F.pmod(us, F.lit(slide_us))).alias("_pane")
+    panes = df.where(F.col(ts_col).isNotNull()).groupBy(pane, *keys).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = F.sequence(F.lit(0), F.lit(size_us // slide_us - 1))
+    fanned = panes.select("_pane", *keys, "_n", F.explode(offsets).alias("_k"))
+    starts = fanned.select((F.col("_pane") - F.col("_k").cast("long") * F.lit(slide_us)).alias("_start"), *keys, "_n")
+    agg = starts.groupBy("_start", *keys).agg(F.sum("_n").alias(count_col))
+    return agg.select(
+        F.timestamp_micros("_start").alias("window_start"),
+        F.timestamp_micros(F.col("_start") + F.lit(size_us)).alias("window_end"),
+        *keys,
+        count_col,
+    )
 
 
 def sliding_user_clicks(clicks: DataFrame, size: str = SLIDING_SIZE, slide: str = SLIDING_SLIDE) -> DataFrame:
