@@ -65,10 +65,14 @@ def window_counts(
     slide-sized pane and key first, and only the pane counts are fanned out to
     the ``size / slide`` windows holding them.  Counts add up, so the result
     equals counting every window directly, but the fan-out and the second
-    shuffle see one row per pane and key instead of one per click.
+    shuffle see one row per pane and key instead of one per click.  Streams
+    count event-time windows directly, which their watermark can close.
     """
     size_us, slide_us = duration_micros(size), duration_micros(slide) if slide else None
-    if slide is None or size_us is None or slide_us is None or size_us % slide_us or size_us == slide_us:
+    direct = slide is None or size_us is None or slide_us is None or size_us % slide_us or size_us == slide_us
+    # A stream keeps window state by the watermarked event-time window, so
+    # streams count windows directly.
+    if direct or df.isStreaming:
         agg = _grouped(df, ts_col, keys, size, slide).agg(F.count(F.lit(1)).alias(count_col))
         return _flatten(agg, *keys, count_col)
     us = F.unix_micros(F.col(ts_col))
