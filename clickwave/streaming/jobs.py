@@ -6,6 +6,7 @@ output table back.
 
 from __future__ import annotations
 
+import sys
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -275,18 +276,40 @@ def run_timers_until_fired(spark: SparkSession, query: StreamingQuery, out_dir:
     query.stop()
 
 
-def start_idle_sessions(
-    spark: SparkSession, in_dir: str, out_dir: str, checkpoint: str, gap_ms: int = 30 * 60 * 1000,
-    delay: str = "10 minutes", trigger: dict | None = None, max_files_per_trigger: int | None = None,
+def start_keyed_process(
+    stream: DataFrame, keys: list[str], processor, schema: str, out_dir: str, checkpoint: str,
+    time_mode: str = "EventTime", trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Per-user keyed state with event-time timers: a session summary once a user is idle for ``gap_ms``."""
+    """Run a caller's ``StatefulProcessor`` per key over a stream, appending its rows.
+
+    ``time_mode`` is ``"EventTime"`` (timers on the stream's watermark),
+    ``"ProcessingTime"`` or ``"None"``.  State lives in RocksDB.
+    """
+    spark = stream.sparkSession
+    from pyspark import cloudpickle
+
+    # The caller's processor class travels by value, like the built-in ones.
+    module = sys.modules.get(type(processor).__module__)
+    if module is not None and module.__name__ != "__main__":
+        cloudpickle.register_pickle_by_value(module)
     _prepare_state(spark)
+    out = stream.groupBy(*keys).transformWithStateInPandas(processor, schema, "Append", time_mode)
+    return _writer(out, checkpoint, trigger).format("parquet").option("path", out_dir).start()
+
+
+def start_window_top_n(
+    spark: SparkSession, in_dir: str, out_dir: str, checkpoint: str, n: int = 3, offset_ms: int = 1,
+    size: str = windows.SLIDING_SIZE, slide: str = windows.SLIDING_SLIDE, delay: str = "0 seconds",
+    trigger: dict | None = None, max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Top ``n`` URLs per window end from keyed state and an event-time timer per window end."""
     clicks = click_stream(spark, in_dir, max_files_per_trigger=max_files_per_trigger)
     timed = clicks.where(F.col("ts").isNotNull()).withWatermark("ts", delay)
-    out = timed.groupBy("user_name").transformWithStateInPandas(
-        processors.IdleSessions(gap_ms), processors.SESSION_SCHEMA, "Append", "EventTime"
+    pairs = timed.select("url", "ts", F.window("ts", size, slide).end.alias("window_end"))
+    return start_keyed_process(
+        pairs, ["window_end"], processors.WindowTopN(n, offset_ms), processors.TOP_N_SCHEMA, out_dir, checkpoint,
+        trigger=trigger,
     )
-    return _writer(out, checkpoint, trigger).format("parquet").option("path", out_dir).start()
 
 
 # --- behaviour lines and text ---------------------------------------------------------

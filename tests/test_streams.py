@@ -168,3 +168,17 @@ def test_follow_up_timers_fire_after_delay(spark, tmp_path, delay_ms):
     assert len(clicks) == 6
     seen = {(r["user_name"], r["at_ms"] + delay_ms) for r in clicks}
     assert {(r["user_name"], r["at_ms"]) for r in timers} == seen
+
+
+def test_keyed_process_top_n_matches_table(spark, tmp_path):
+    feed, out, ck = (str(tmp_path / n) for n in ("feed", "out", "ck"))
+    rows = [(i, "u", ["a/", "b/", None, "c/", "a/"][i % 5], ms(i * 3000)) for i in range(50)]
+    write_feed(spark, feed, [rows[i : i + 10] for i in range(0, 50, 10)])
+    jobs.run_until_done(jobs.start_window_top_n(spark, feed, out, ck, max_files_per_trigger=1))
+    got = compare.spark_rows(spark.read.parquet(out))
+    last = max(r[3] for r in rows)
+    table = ranking.window_top_urls(spark.createDataFrame(rows, CLICKS_SCHEMA))
+    want = compare.spark_rows(
+        table.where(F.col("window_end") < F.lit(last)).select("window_end", "rank", "url", "views")
+    )
+    assert got == want
