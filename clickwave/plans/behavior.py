@@ -90,7 +90,10 @@ def hot_items_leaderboard_files(spark: SparkSession, data_dir: str, out_dir: str
     lines = behavior_lines(spark, data_dir)
     run = out_dir or new_run_dir(spark, "hot_items_leaderboard")
     behavior.malformed_lines(lines).write.mode("errorifexists").parquet(f"{run}/quarantine")
-    blocks = hot_items_leaderboard_blocks(lines)
+    # Compute the blocks once into a table; the text files and the returned
+    # rows both come from it.
+    hot_items_leaderboard_blocks(lines).write.mode("errorifexists").parquet(f"{run}/table")
+    blocks = spark.read.parquet(f"{run}/table")
     sinks.write_blocks(blocks, f"{run}/blocks")
     return blocks
 
