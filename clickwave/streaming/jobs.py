@@ -213,14 +213,21 @@ def read_click_leader(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_watermark_audit(
     spark: SparkSession, in_dir: str, out_dir: str, checkpoint: str, delay: str = "0 seconds",
-    trigger: dict | None = None, max_files_per_trigger: int | None = None,
+    slots: int | None = None, trigger: dict | None = None, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Every streamed click with the watermark current when its micro-batch ran."""
+    """Every streamed click with the watermark current when its micro-batch ran.
+
+    The audit keeps no state, so rows are keyed by one of ``slots`` hash slots
+    of ``seq`` (default: twice the shuffle partitions) rather than by user:
+    each Python call then sees many clicks, and a hot user is spread evenly.
+    """
     _prepare_state(spark)
+    slots = slots or 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     clicks = click_stream(spark, in_dir, max_files_per_trigger=max_files_per_trigger)
     timed = clicks.withColumn("_et", F.coalesce("ts", F.timestamp_millis(F.lit(0)))).withWatermark("_et", delay)
-    audited = timed.drop("_et").groupBy("user_name").transformWithStateInPandas(
-        processors.WatermarkAudit(), processors.AUDIT_SCHEMA, "Append", "None"
+    keyed = timed.drop("_et").withColumn("_slot", F.pmod(F.xxhash64("seq"), F.lit(slots)))
+    audited = keyed.groupBy("_slot").transformWithStateInPandas(
+        processors.WatermarkAudit(), processors.AUDIT_SCHEMA, "Append", "EventTime"
     )
     return _writer(audited, checkpoint, trigger).format("parquet").option("path", out_dir).start()
 

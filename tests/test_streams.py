@@ -182,3 +182,51 @@ def test_keyed_process_top_n_matches_table(spark, tmp_path):
         table.where(F.col("window_end") < F.lit(last)).select("window_end", "rank", "url", "views")
     )
     assert got == want
+
+
+def test_watermark_audit_reports_batch_watermark(spark, tmp_path):
+    feed, out, ck = (str(tmp_path / n) for n in ("feed", "out", "ck"))
+    # Batches of one row each: times 101 s, 112 s, 105 s, then a late 90 s.
+    times = [101_000, 112_000, 105_000, 90_000]
+    write_feed(spark, feed, [[(i, "a", "x", ms(t))] for i, t in enumerate(times)])
+    jobs.run_until_done(jobs.start_watermark_audit(spark, feed, out, ck, max_files_per_trigger=1))
+    got = {r["seq"]: (r["watermark_ms"], r["behind"]) for r in spark.read.parquet(out).collect()}
+    assert got[0] == (None, None)
+    base = int((ms(0) - dt.datetime(1970, 1, 1)).total_seconds() * 1000)
+    assert got[1][0] == base + 101_000 and got[1][1] is False
+    assert got[3][0] == base + 112_000 and got[3][1] is True
+
+
+@pytest.mark.parametrize("job", ["top_urls", "word_count"])
+def test_foreach_batch_jobs_survive_restart(spark, tmp_path, job):
+    once, twice = str(tmp_path / "once"), str(tmp_path / "twice")
+    if job == "top_urls":
+        rows = [(i, "u", ["a/", "b/", "c/"][i % 3 if i % 4 else 0], ms(i * 1500)) for i in range(80)]
+        parts = [rows[i : i + 20] for i in range(0, 80, 20)]
+        write_feed(spark, once + "-in", parts)
+        write_feed(spark, twice + "-in", parts[:2])
+        start = lambda src, out, ck: jobs.start_top_urls(spark, src, out, ck, max_files_per_trigger=1)
+        read = lambda out: jobs.read_batches(spark, out)
+        add_rest = lambda: write_feed(spark, twice + "-in", parts[2:], start_index=2)
+    else:
+        docs = {f"d{i}.txt": [f"w{i % 3} x  y", "", f"x w{i}"] for i in range(6)}
+
+        def put(folder, names):
+            os.makedirs(folder, exist_ok=True)
+            for k, name in enumerate(names):
+                path = os.path.join(folder, name)
+                with open(path, "w") as fh:
+                    fh.write("".join(l + "\n" for l in docs[name]))
+                os.utime(path, (1_700_000_000 + int(name[1]), 1_700_000_000 + int(name[1])))
+
+        names = sorted(docs)
+        put(once + "-in", names)
+        put(twice + "-in", names[:3])
+        start = lambda src, out, ck: jobs.start_running_word_count(spark, src, out, ck, max_files_per_trigger=1)
+        read = lambda out: jobs.read_latest(spark, out, ["word"])
+        add_rest = lambda: put(twice + "-in", names[3:])
+    jobs.run_until_done(start(once + "-in", once, once + "-ck"))
+    jobs.run_until_done(start(twice + "-in", twice, twice + "-ck"))
+    add_rest()
+    jobs.run_until_done(start(twice + "-in", twice, twice + "-ck"))
+    assert compare.spark_rows(read(twice)) == compare.spark_rows(read(once))
