@@ -230,3 +230,37 @@ def test_foreach_batch_jobs_survive_restart(spark, tmp_path, job):
     add_rest()
     jobs.run_until_done(start(twice + "-in", twice, twice + "-ck"))
     assert compare.spark_rows(read(twice)) == compare.spark_rows(read(once))
+
+
+def test_hot_items_stream_restart(spark, tmp_path):
+    def put(folder, files):
+        os.makedirs(folder, exist_ok=True)
+        for name, lines in files:
+            path = os.path.join(folder, name)
+            with open(path, "w") as fh:
+                fh.write("".join(l + "\n" for l in lines))
+            os.utime(path, (1_700_000_000 + int(name[2:4]), 1_700_000_000 + int(name[2:4])))
+
+    # Made-up behaviour files: one header, one malformed line, times rising by file.
+    files = []
+    for f in range(6):
+        lines = ["user_id,item_id,category_id,behavior,timestamp"] if f == 0 else []
+        lines += [f"u{k},i{(k * f) % 4},c,pv,{3600 + f * 900 + k * 30}" for k in range(12)]
+        lines += ["bad,line"] if f == 3 else []
+        files.append((f"b-{f:02d}.csv", lines))
+    once, twice = str(tmp_path / "once"), str(tmp_path / "twice")
+    put(once + "-in", files)
+    put(twice + "-in", files[:3])
+
+    def run(base):
+        main, quarantine = jobs.start_hot_items(spark, base + "-in", base, base + "-q", base + "-ck", max_files_per_trigger=1)
+        jobs.run_until_done(main)
+        jobs.run_until_done(quarantine)
+
+    run(once)
+    run(twice)
+    put(twice + "-in", files[3:])
+    run(twice)
+    got = compare.spark_rows(jobs.read_batches(spark, twice))
+    assert got and got == compare.spark_rows(jobs.read_batches(spark, once))
+    assert spark.read.parquet(twice + "-q").count() == 2
