@@ -5,7 +5,6 @@ import os
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from clickwave.operators import event_time, prefix, windows

@@ -3,7 +3,7 @@
 import os
 
 from clickwave import jobs
-from clickwave.operators import ranking, running
+
 
 
 def _write(folder, name, lines):
