@@ -70,7 +70,9 @@ def format_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Event-time text of a zone-aware time (_FMT) and of a naive UTC time (_FMT_UTC).
 _FMT = "regexp_replace(strftime({0} AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%f'), '(\\.[0-9]([0-9]*[1-9])?)0*$', '\\1')"
+_FMT_UTC = "regexp_replace(strftime({0}, '%Y-%m-%d %H:%M:%S.%f'), '(\\.[0-9]([0-9]*[1-9])?)0*$', '\\1')"
 
 FORMAT_USER_ACTIVITY_SQL = f"""
 WITH p AS ({_TUMBLING_PAIRS}),
@@ -117,7 +119,7 @@ FORMAT_WINDOW_SUMMARY_SQL = f"""
 WITH p AS ({_TUMBLING_PAIRS}),
 a AS (SELECT make_timestamp(ws * 1000) AS s, make_timestamp((ws + 10000) * 1000) AS e, count(DISTINCT url) AS n FROM p GROUP BY ws)
 SELECT s AS window_start,
-       'Window Start: ' || {_FMT.format('s')} || ' Window End: ' || {_FMT.format('e')}
+       'Window Start: ' || {_FMT_UTC.format('s')} || ' Window End: ' || {_FMT_UTC.format('e')}
        || ' Unique View Count: ' || CAST(n AS VARCHAR) AS summary
 FROM a
 """
@@ -179,7 +181,7 @@ def format_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 FORMAT_LEADERBOARD_SQL = f"""
 WITH t AS ({_RANKED} WHERE rank <= 3)
 SELECT window_start,
-       repeat('=', 54) || chr(10) || 'Window End: ' || {_FMT.format('window_end')} || chr(10)
+       repeat('=', 54) || chr(10) || 'Window End: ' || {_FMT_UTC.format('window_end')} || chr(10)
        || string_agg(chr(10) || ' No. ' || CAST(rank AS VARCHAR) || ' Url: ' || coalesce(url, 'null')
                      || ' View Count: ' || CAST(views AS VARCHAR) || ' ' || chr(10), '' ORDER BY rank)
        || repeat('=', 54) || chr(10) AS block

@@ -46,7 +46,7 @@ _PAIRS = f"""
 WITH p AS ({_PREV}),
 w AS (SELECT seq, ts, pm, (epoch_us(ts) // 1000 // 10000 - i) * 10000 AS ws FROM p, range(6) t(i) WHERE ts IS NOT NULL),
 d AS (SELECT *, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 60000) * 1000) AS window_end,
-             coalesce(make_timestamp((ws + 60000) * 1000) <= pm - INTERVAL 1 SECOND, false) AS dropped FROM w)
+             coalesce(ws + 60000 <= epoch_us(pm) // 1000 - 1000, false) AS dropped FROM w)
 """
 
 LATE_EVENT_DROPS_SQL = _PAIRS + "SELECT seq, ts, window_start, window_end FROM d WHERE dropped"
@@ -71,10 +71,11 @@ def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WATERMARK_DELAY_SWEEP_SQL = f"""
 WITH p AS ({_PREV}),
-r AS (SELECT ts, pm, make_timestamp(((epoch_us(ts) // 1000 // 10000) * 10000 + 10000) * 1000) AS we FROM p WHERE ts IS NOT NULL)
+r AS (SELECT epoch_us(ts) // 1000 AS t, epoch_us(pm) // 1000 AS m, (epoch_us(ts) // 1000 // 10000) * 10000 + 10000 AS we
+      FROM p WHERE ts IS NOT NULL)
 SELECT CAST(d AS INTEGER) AS delay_seconds, count(*) AS rows,
-       count(*) FILTER (WHERE pm IS NOT NULL AND ts <= pm - to_seconds(d) - INTERVAL 1 MILLISECOND) AS behind,
-       count(*) FILTER (WHERE pm IS NOT NULL AND we <= pm - to_seconds(d)) AS dropped
+       count(*) FILTER (WHERE m IS NOT NULL AND t <= m - d * 1000 - 1) AS behind,
+       count(*) FILTER (WHERE m IS NOT NULL AND we <= m - d * 1000) AS dropped
 FROM r, (VALUES (0), (1), (5)) v(d) GROUP BY d
 """
 

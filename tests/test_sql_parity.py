@@ -22,12 +22,13 @@ def _cases():
     return out
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder, time_zone", [("sf0.01", "UTC"), ("odd", "UTC"), ("sf0.01", "America/New_York")])
 @pytest.mark.parametrize("job, sql", _cases())
-def test_job_matches_sql(spark, data_root, folder, job, sql):
+def test_job_matches_sql(spark, data_root, folder, time_zone, job, sql):
+    """The SQL's answer must not depend on the SQL session's time zone either."""
     data_dir = os.path.join(data_root, folder)
     if not os.path.isdir(data_dir):
         pytest.skip(f"{folder} not present")
     got = compare.spark_rows(job(spark, data_dir))
-    want = compare.duck_rows(compare.duck(data_dir), sql)
+    want = compare.duck_rows(compare.duck(data_dir, time_zone), sql)
     assert got == want, compare.diff(got, want)
