@@ -5,15 +5,16 @@ one hot key (a crawler, a common word) can hold a third of all rows.  Instead,
 rows are cut into contiguous arrival buckets:
 
 1. ``bucket = order div width``, so a bucket holds at most ``width`` orders;
-2. aggregate each ``(key, bucket)``;
-3. a running aggregate over that much smaller table, exclusive of the current
-   bucket, gives each bucket's *carry*;
-4. join the carry back on ``(key, bucket)``;
-5. combine it with the running aggregate inside the bucket.
-
-Step 5 is partitioned by ``(key, bucket)``, so no task sees more than one
-bucket of one key.  The aggregate must be associative (sum, min, max, count,
-set union).
+2. a running aggregate inside each ``(key, bucket)``, partitioned by both;
+3. each bucket's total is that running value at the bucket's last row;
+4. a running aggregate over the much smaller table of bucket totals,
+   exclusive of the current bucket, gives each bucket's *carry*;
+5. join the carry back on ``(key, bucket)`` and combine it with the running
+   value inside the bucket.
+
+No task sees more than one bucket of one key, and steps 2-5 share one
+exchange of the input, so it is read and shuffled once.  The aggregate must
+be associative (sum, min, max, count, list concatenation).
 """
 
 from __future__ import annotations
