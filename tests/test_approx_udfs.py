@@ -164,3 +164,15 @@ def test_hot_key_is_spread_over_buckets(spark):
 
     got = {r["at_seq"]: r["clicks"] for r in running.running_user_clicks(df).collect()}
     assert got[4999] == sum(1 for i in range(5000) if i % 10)
+
+
+def test_follow_up_timers_table_form(spark, data_dir):
+    out = udfs.click_follow_up_timers(spark, data_dir)
+    rows = out.collect()
+    clicks = [r for r in rows if r["kind"] == "click"]
+    timers = [r for r in rows if r["kind"] == "timer"]
+    assert len(clicks) == web_clicks(spark, data_dir).count()
+    # Every timer is due 10 s after a click of its user, and fires once per (user, time).
+    seen = {(r["user_name"], r["at"]) for r in clicks}
+    assert len(timers) == len({(u, t) for u, t in ((r["user_name"], r["at"]) for r in timers)})
+    assert all((r["user_name"], r["at"] - __import__("datetime").timedelta(seconds=10)) in seen for r in timers)
