@@ -1,6 +1,7 @@
 """Approximate queries against exact answers, and callers' functions against
 brute-force versions."""
 
+import datetime as dt
 import os
 from collections import Counter, defaultdict
 
@@ -175,4 +176,4 @@ def test_follow_up_timers_table_form(spark, data_dir):
     # Every timer is due 10 s after a click of its user, and fires once per (user, time).
     seen = {(r["user_name"], r["at"]) for r in clicks}
     assert len(timers) == len({(u, t) for u, t in ((r["user_name"], r["at"]) for r in timers)})
-    assert all((r["user_name"], r["at"] - __import__("datetime").timedelta(seconds=10)) in seen for r in timers)
+    assert all((r["user_name"], r["at"] - dt.timedelta(seconds=10)) in seen for r in timers)
