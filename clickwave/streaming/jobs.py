@@ -126,11 +126,12 @@ def start_click_ingest(
 
 def start_sliding_user_clicks(
     spark: SparkSession, in_dir: str, out_dir: str, checkpoint: str, delay: str = "1 second",
+    size: str = windows.SLIDING_SIZE, slide: str = windows.SLIDING_SLIDE,
     trigger: dict | None = None, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Clicks per user in 60 s / 10 s windows, each appended once its window closes."""
+    """Clicks per user in sliding windows (60 s / 10 s), each appended once its window closes."""
     clicks = click_stream(spark, in_dir, max_files_per_trigger=max_files_per_trigger)
-    counts = windows.sliding_user_clicks(clicks.withWatermark("ts", delay))
+    counts = windows.sliding_user_clicks(clicks.withWatermark("ts", delay), size, slide)
     return _writer(counts, checkpoint, trigger).format("parquet").option("path", out_dir).start()
 
 

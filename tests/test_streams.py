@@ -264,3 +264,15 @@ def test_hot_items_stream_restart(spark, tmp_path):
     got = compare.spark_rows(jobs.read_batches(spark, twice))
     assert got and got == compare.spark_rows(jobs.read_batches(spark, once))
     assert spark.read.parquet(twice + "-q").count() == 2
+
+
+def test_stream_late_row_counts_until_watermark_moves(spark, tmp_path):
+    feed, out, ck = (str(tmp_path / n) for n in ("feed", "out", "ck"))
+    times = [101_000, 112_000, 105_000, 106_000, 900_000]
+    write_feed(spark, feed, [[(i, "a", "x", ms(t))] for i, t in enumerate(times)])
+    q = jobs.start_sliding_user_clicks(spark, feed, out, ck, delay="0 seconds", size="20 seconds", slide="10 seconds", max_files_per_trigger=1)
+    jobs.run_until_done(q)
+    got = {r["window_end"]: r["clicks"] for r in spark.read.parquet(out).collect()}
+    # The row at 105 s still counts (its batch saw the older watermark); 106 s is dropped.
+    assert got[ms(110_000)] == 2
+    assert got[ms(120_000)] == 4
