@@ -215,3 +215,12 @@ def test_utf16_length(spark):
     df = spark.createDataFrame([("ab",), ("é",), ("\U0001F600x",), ("",), (None,)], "url string")
     got = [r[0] for r in df.select(formats.utf16_length(F.col("url"))).collect()]
     assert got == [2, 1, 3, 0, None]
+
+
+def test_late_drops_table_form(spark):
+    base = dt.datetime(2026, 3, 2)
+    times = [101_000, 112_000, 105_000, 106_000, 900_000]
+    df = spark.createDataFrame([(i, "a", "x", base + dt.timedelta(milliseconds=t)) for i, t in enumerate(times)], CLICK_SCHEMA)
+    audit = {r["window_end"]: (r["kept"], r["dropped"]) for r in event_time.late_data_audit(df, "20 seconds", "10 seconds", "0 seconds").collect()}
+    assert audit[base + dt.timedelta(seconds=110)] == (1, 2)
+    assert audit[base + dt.timedelta(seconds=120)] == (4, 0)

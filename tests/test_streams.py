@@ -276,3 +276,12 @@ def test_stream_late_row_counts_until_watermark_moves(spark, tmp_path):
     # The row at 105 s still counts (its batch saw the older watermark); 106 s is dropped.
     assert got[ms(110_000)] == 2
     assert got[ms(120_000)] == 4
+
+
+def test_stream_distinct_urls_last_window_not_emitted(spark, tmp_path):
+    feed, out, ck = (str(tmp_path / n) for n in ("feed", "out", "ck"))
+    batches = [[(0, "u", "a", ms(101_000)), (1, "u", "a", ms(102_000)), (2, "u", "b", ms(103_000))], [(3, "u", "b", ms(110_000))]]
+    write_feed(spark, feed, batches)
+    jobs.run_until_done(jobs.start_tumbling_distinct_urls(spark, feed, out, ck, max_files_per_trigger=1))
+    got = {r["window_end"]: r["distinct_urls"] for r in spark.read.parquet(out).collect()}
+    assert got == {ms(110_000): 2}
