@@ -82,3 +82,22 @@ def test_sliding_counts_law(spark, rows):
     assert total == 6 * timed
     tumbling = windows.tumbling_user_clicks(df).agg(F.sum("clicks")).first()[0] or 0
     assert tumbling == timed
+
+
+def test_results_do_not_depend_on_partitioning(spark, data_root):
+    import os
+
+    import compare
+    from clickwave.plans import behavior, clicks, words
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    jobs = [behavior.hot_items, clicks.running_click_leader, clicks.running_user_url_sets, words.word_count]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append([compare.spark_rows(job(spark, data_dir)) for job in jobs])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
