@@ -186,6 +186,35 @@ def start_user_url_sets(
     return _writer(sorted_sets, checkpoint, trigger, "update").foreachBatch(_batch_sink(out_dir)).start()
 
 
+def start_running_user_clicks(
+    spark: SparkSession, in_dir: str, out_dir: str, checkpoint: str, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Per-user click counts kept in state; every micro-batch writes only the users it touched."""
+    clicks = click_stream(spark, in_dir, max_files_per_trigger=max_files_per_trigger)
+    counts = clicks.groupBy("user_name").agg(F.count(F.lit(1)).alias("clicks"))
+    return _writer(counts, checkpoint, trigger, "update").foreachBatch(_batch_sink(out_dir)).start()
+
+
+def start_earliest_click(
+    spark: SparkSession, in_dir: str, out_dir: str, checkpoint: str, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """The earliest click by event time (first arrival on ties), rewritten after
+    every micro-batch that changes it."""
+    clicks = click_stream(spark, in_dir, max_files_per_trigger=max_files_per_trigger)
+    best = clicks.where(F.col("ts").isNotNull()).agg(F.min(F.struct("ts", "seq", "user_name", "url")).alias("b"))
+    flat = best.select("b.seq", "b.user_name", "b.url", "b.ts")
+    return _writer(flat, checkpoint, trigger, "update").foreachBatch(_batch_sink(out_dir)).start()
+
+
+def read_earliest_click(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The earliest click recorded over all batches written so far."""
+    rec = spark.read.parquet(out_dir)
+    best = rec.agg(F.min(F.struct("ts", "seq", "user_name", "url")).alias("b"))
+    return best.where(F.col("b").isNotNull()).select("b.seq", "b.user_name", "b.url", "b.ts")
+
+
 def start_running_click_leader(
     spark: SparkSession, in_dir: str, out_dir: str, checkpoint: str, trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
