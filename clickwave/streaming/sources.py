@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwave.sources.tables import CLICKS_SCHEMA, truncate_to_millis
-from clickwave.sources.text import _relative, _root_path
+from clickwave.sources.text import relative_path, root_path
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -39,6 +39,6 @@ def numbered_line_stream(spark: SparkSession, folder: str, max_files_per_trigger
     body = F.regexp_replace(F.col("value"), "\n\\z", "")
     lines = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
     return files.select(
-        _relative(F.col("_metadata.file_path"), _root_path(folder)).alias("file_name"),
+        relative_path(F.col("_metadata.file_path"), root_path(folder)).alias("file_name"),
         F.posexplode(lines).alias("pos", "line"),
     ).select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
