@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clickwave.llm.byte_bpe import decode_ids, encode_texts
 from clickwave.llm.exact_dedup import duplicate_groups
+from clickwave.llm.packing import pack_documents
 from clickwave.llm.simhash import near_duplicates
+from clickwave.llm.simple8b import read_token_files, write_token_files
+from clickwave.llm.tokens import read_spec
+from clickwave.session import new_run_dir
 from clickwave.sources.tables import read_table
 
 
@@ -17,3 +23,33 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and its group of near duplicates."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def encoded_documents(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Every document encoded to byte-level BPE ids and decoded again, with digests of both."""
+    spec = read_spec("byte_bpe_50k.json", tokenizer_dir)
+    encoded = encode_texts(read_table(spark, data_dir, "documents"), spec)
+    return decode_ids(encoded, spec).select(
+        "doc_id",
+        F.expr("octet_length(ids) div 4").cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"),
+    )
+
+
+def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents' token ids written as Simple-8b files in id order, then read back."""
+    path = new_run_dir(spark, "token-files")
+    spec = read_spec("byte_bpe_50k.json", tokenizer_dir)
+    write_token_files(read_table(spark, data_dir, "documents"), path, spec)
+    return read_token_files(spark, path)
+
+
+def packed_documents(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """All documents packed into sequences of at most 2,048 tokens."""
+    spec = read_spec("word_bpe_49k.json", tokenizer_dir)
+    return pack_documents(read_table(spark, data_dir, "documents"), spec)
