@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickwave.llm.byte_bpe import decode_ids, encode_texts
 from clickwave.llm.exact_dedup import duplicate_groups
 from clickwave.llm.packing import pack_documents
+from clickwave.llm.personal_data import KINDS, span_list, with_personal_data
 from clickwave.llm.simhash import near_duplicates
 from clickwave.llm.simple8b import read_token_files, write_token_files
 from clickwave.llm.tokens import read_spec
@@ -53,3 +54,16 @@ def packed_documents(
     """All documents packed into sequences of at most 2,048 tokens."""
     spec = read_spec("word_bpe_49k.json", tokenizer_dir)
     return pack_documents(read_table(spark, data_dir, "documents"), spec)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, and places."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = with_personal_data(docs)
+    count = lambda kind: F.size(F.filter("__base", lambda s: s["kind"] == KINDS.index(kind)))
+    return found.select(
+        "doc_id",
+        *[count(kind).cast("long").alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(span_list(F.col("__base")), 256).alias("base_sha256"),
+        span_list(F.array_sort(F.concat("__base", "__learnt"))).alias("spans"),
+    )

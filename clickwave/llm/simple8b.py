@@ -49,12 +49,16 @@ def pack(ids: np.ndarray) -> np.ndarray:
     ids = ids.astype(np.uint64)
     n = len(ids)
     selector = np.full(n, ESCAPE, np.uint8)
+    # The first packing wide enough for each number.
+    packing = np.searchsorted([width for _, width in PACKINGS], np.arange(65)).astype(np.uint8)
+    needs = packing[np.frexp(ids.astype(np.float64))[1]]
     for s in range(len(PACKINGS) - 1, -1, -1):
-        count, width = PACKINGS[s]
+        count = PACKINGS[s][0]
         if count > n:
             continue
         # Where this number and the next ones all fit; later (denser) packings win.
-        wide = np.r_[0, np.cumsum(ids >> np.uint64(width) != 0)]
+        wide = np.zeros(n + 1, np.int32)
+        np.cumsum(needs > s, out=wide[1:])
         selector[: n - count + 1][wide[count:] == wide[:-count]] = s
     step = np.array([c for c, _ in PACKINGS] + [1])[selector].tolist()
     starts, at = [], 0

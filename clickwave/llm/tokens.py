@@ -10,15 +10,14 @@ import os
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
 
 #: Pieces remembered by a worker process, about 200 bytes each.
 REMEMBERED = 1_000_000
-#: Characters of text cut into pieces at once.
-TOGETHER = 1_000_000
+#: Characters of text whose new pieces are encoded in one call.
+TOGETHER = 30_000
 
 #: A space inside or at the end of a run of white space: tokenizers treat such runs as a whole.
 _RUN = re.compile(r"\s \s|\s \Z")
@@ -41,27 +40,37 @@ class PieceCache:
     def __init__(self, encode: Callable[[list[str]], list[bytes]], whole: tuple[str, ...] = ()):
         self._encode = encode
         self._known: dict[str, bytes] = {}
-        self._whole = re.compile("|".join(map(re.escape, ("\0", *whole))))
+        self._whole = ("\0", *whole)
 
     def ids(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The ids of each text, in order."""
         for some in _by_size(texts):
             pieces = [
                 None
-                if self._whole.search(text) or _RUN.search(text)
+                if any(w in text for w in self._whole) or _RUN.search(text)
                 # Each piece but the first begins with its space.
                 else text.replace(" ", "\0 ").split("\0")
                 for text in some
             ]
             if len(self._known) > REMEMBERED:
                 self._known.clear()
-            new = list(set(chain.from_iterable(filter(None, pieces))).difference(self._known))
-            self._known.update(zip(new, self._encode(new), strict=True))
-            for text, cut in zip(some, pieces, strict=True):
-                if cut is None:
-                    yield from self._encode([text])
-                else:
-                    yield b"".join(map(self._known.__getitem__, cut))
+            yield from self._assemble(some, pieces)
+
+    def _assemble(self, texts: list[str], pieces: list[list[str] | None]) -> Iterator[bytes]:
+        """Look up every piece, encode those not known yet in one call, and join."""
+        found = [cut and list(map(self._known.get, cut)) for cut in pieces]
+        holes = []
+        for cut, ids in zip(pieces, found, strict=True):
+            i = -1
+            for _ in range(ids.count(None) if ids else 0):
+                i = ids.index(None, i + 1)
+                holes.append((ids, i, cut[i]))
+        new = list(dict.fromkeys(piece for *_, piece in holes))
+        self._known.update(zip(new, self._encode(new), strict=True))
+        for ids, i, piece in holes:
+            ids[i] = self._known[piece]
+        for text, ids in zip(texts, found, strict=True):
+            yield b"".join(ids) if ids else self._encode([text])[0]
 
 
 def _by_size(texts: Iterable[str]) -> Iterator[list[str]]:
