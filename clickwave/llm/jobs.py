@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickwave.llm.byte_bpe import decode_ids, encode_texts
 from clickwave.llm.exact_dedup import duplicate_groups
+from clickwave.llm.neighbours import nearest_neighbours
 from clickwave.llm.packing import pack_documents
 from clickwave.llm.personal_data import KINDS, span_list, with_personal_data
 from clickwave.llm.simhash import near_duplicates
@@ -67,3 +68,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(span_list(F.col("__base")), 256).alias("base_sha256"),
         span_list(F.array_sort(F.concat("__base", "__learnt"))).alias("spans"),
     )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest embeddings of every hundredth one."""
+    return nearest_neighbours(read_table(spark, data_dir, "embeddings"), "vec_id % 100 = 0")
