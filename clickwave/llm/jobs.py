@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from clickwave.llm.byte_bpe import decode_ids, encode_texts
 from clickwave.llm.exact_dedup import duplicate_groups
+from clickwave.llm.language_id import identify_languages, train_language_model
+from clickwave.llm.language_model import score_documents
 from clickwave.llm.neighbours import nearest_neighbours
 from clickwave.llm.packing import pack_documents
 from clickwave.llm.personal_data import KINDS, span_list, with_personal_data
@@ -73,3 +75,17 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 nearest embeddings of every hundredth one."""
     return nearest_neighbours(read_table(spark, data_dir, "embeddings"), "vec_id % 100 = 0")
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document; a fifth of them is held out of the training."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_documents(docs, "crc32(cast(doc_id as string)) % 5 = 1")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; a fifth of them is held out of the training."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    found = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
