@@ -25,7 +25,7 @@ WINDOW = 128
 #: Windows run side by side, which bounds the memory a text needs.
 LANES = 2048
 #: Labelled texts a language that the network is trained on, one window of each.
-SAMPLE = 1500
+SAMPLE = 1000
 EPOCHS = 8
 PAD = 256
 

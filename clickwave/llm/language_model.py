@@ -21,17 +21,17 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwave.llm.common import record_batch, saved
-from clickwave.llm.gru import Adam, Weights, backward, forward, gru_weights, log_softmax, states_after
+from clickwave.llm.gru import Adam, Weights, backward, forward, gru_weights, states_after
 from clickwave.session import ship_code
 
-HIDDEN = 16
+HIDDEN = 12
 #: The output softmax: so many classes of so many words each.
-CLASSES = 64
-CLASS_WORDS = 64
+CLASSES = 32
+CLASS_WORDS = 32
 SYMBOLS = CLASSES * CLASS_WORDS
 #: The symbol of all words that the network doesn't know.
 RARE = SYMBOLS - 1
@@ -79,6 +79,20 @@ def count_words(texts: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _choice(odds: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probability of the wanted column of each row under a softmax, and its gradient.
+
+    States lie within -1 and 1, which keeps the odds small enough for ``exp``.
+    """
+    rows = np.arange(len(wanted))
+    log_odds = odds[rows, wanted]
+    np.exp(odds, out=odds)
+    total = odds @ np.ones(odds.shape[1], np.float32)
+    odds /= total[:, None]
+    odds[rows, wanted] -= 1
+    return log_odds - np.log(total), odds
+
+
 @dataclass
 class WordModel:
     """Frequent words, best known first, with their counts; and the weights of the network."""
@@ -96,15 +110,11 @@ class WordModel:
 
     def outputs(self, states: np.ndarray, wanted: np.ndarray, learn: bool = False):
         """Log-probability of each wanted symbol given the state before it; gradients if asked for."""
-        n, rows = len(wanted), np.arange(len(wanted))
         of_class, in_class = np.divmod(wanted, CLASS_WORDS)
-        log_p = log_softmax(states @ self.out["class"] + self.out["class_bias"])
-        total = log_p[rows, of_class]
+        total, error = _choice(states @ self.out["class"] + self.out["class_bias"], of_class)
         grads, to_states = {}, None
         if learn:
-            error = np.exp(log_p)
-            error[rows, of_class] -= 1
-            error /= n
+            error /= len(wanted)
             grads = {k: np.zeros_like(v) for k, v in self.out.items()}
             grads["class"], grads["class_bias"] = states.T @ error, error.sum(axis=0)
             to_states = error @ self.out["class"].T
@@ -112,15 +122,12 @@ class WordModel:
         ends = np.searchsorted(of_class[order], np.arange(CLASSES + 1))
         for c in np.flatnonzero(np.diff(ends)).tolist():
             own = order[ends[c] : ends[c + 1]]
-            some = np.arange(len(own))
-            log_p = log_softmax(states[own] @ self.out["word"][c] + self.out["word_bias"][c])
-            total[own] += log_p[some, in_class[own]]
+            seen = states[own]
+            log_p, error = _choice(seen @ self.out["word"][c] + self.out["word_bias"][c], in_class[own])
+            total[own] += log_p
             if learn:
-                error = np.exp(log_p)
-                error[some, in_class[own]] -= 1
-                error /= n
-                grads["word"][c] = states[own].T @ error
-                grads["word_bias"][c] = error.sum(axis=0)
+                error /= len(wanted)
+                grads["word"][c], grads["word_bias"][c] = seen.T @ error, error.sum(axis=0)
                 to_states[own] += error @ self.out["word"][c].T
         return total, grads, to_states
 
@@ -220,8 +227,14 @@ def _known(places: np.ndarray) -> np.ndarray:
 def train_word_model(texts: DataFrame, counts: DataFrame) -> WordModel:
     """Train on all ``texts``, given as ``doc_id, held_out, text``, whose words ``counts`` counts."""
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct")).first()
+    # The least count with which at most so many words occur: only those words come to the driver.
+    at_least = Window.orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    often = counts.groupBy("n").agg(F.count("*").alias("words"))
+    often = often.withColumn("so_far", F.sum("words").over(at_least)).where(F.col("so_far") <= COMMON_WORDS)
+    least = often.agg(F.min("n")).first()[0]
+    best = counts.where((F.col("n") >= F.lit(least)) | (F.col("word") == END.decode())).collect()
     # The end comes first: it is the symbol that stands before a document.
-    best = counts.orderBy(F.col("word") != END.decode(), F.desc("n"), "word").limit(COMMON_WORDS).collect()
+    best.sort(key=lambda r: (r.word != END.decode(), -r.n, r.word))
     ids = {r.word.encode(): i for i, r in enumerate(best)} or {END: 0}
     rng = np.random.default_rng(1)
     out = {
@@ -235,10 +248,13 @@ def train_word_model(texts: DataFrame, counts: DataFrame) -> WordModel:
     known[RARE] = total.n - known.sum()
     known = np.log(known + 0.01).astype(np.float32).reshape(CLASSES, CLASS_WORDS)
     out["class_bias"] = np.log(np.exp(known).sum(axis=1))
-    out["word_bias"] = known
+    out["class_bias"] -= out["class_bias"].max()
+    out["word_bias"] = known - known.max(axis=1, keepdims=True)
     model = WordModel(ids, found, total.n, total.distinct, gru_weights(rng, SYMBOLS, HIDDEN), out)
 
-    some = texts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(WARM_UP).select("text").collect()
+    documents = best[0].n if best else 0
+    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < (1 << 30) * WARM_UP / max(1, documents)
+    some = texts.where(chance).limit(2 * WARM_UP).select("text").collect()
     if not some:
         return model
     first = [_known(model.symbols([*r.text.encode().lower().split(), END])) for r in some]
