@@ -146,9 +146,8 @@ def pack_documents(
         def place(batch: pa.RecordBatch) -> pa.RecordBatch:
             length, rank = (batch.column(c).to_numpy() for c in ("length", "rank"))
             # Plan rows are sorted by length and first rank: find the last one not beyond the piece.
-            key, most = plan[:, 0], int(rank.max()) + 1
-            wanted = length * most + rank
-            row = plan[np.searchsorted(key * most + np.minimum(plan[:, 1], most - 1), wanted, "right") - 1]
+            most = 1 + max(int(rank.max()), int(plan[:, 1].max()))
+            row = plan[np.searchsorted(plan[:, 0] * most + plan[:, 1], length * most + rank, "right") - 1]
             bin_, slot = np.divmod(rank - row[:, 1], row[:, 3])
             columns = {c.split()[0]: batch.column(c.split()[0]) for c in PIECE.split(", ")}
             return record_batch(**columns, sequence_id=row[:, 2] + bin_, offset=row[:, 4] + slot * length)
