@@ -43,7 +43,7 @@ def parse_behavior_job(
     use_utc(spark)
     lines = read_numbered_lines(spark, input_dir)
     if quarantine and not strict:
-        behavior.malformed_lines(lines).write.mode("errorifexists").parquet(quarantine)
+        behavior.lines_without_window(lines).write.mode("errorifexists").parquet(quarantine)
     behavior.valid_records(behavior.parse_behavior_lines(lines, strict)).write.mode("errorifexists").parquet(output)
 
 

@@ -6,14 +6,13 @@ rows are cut into contiguous arrival buckets:
 
 1. ``bucket = order div width``, so a bucket holds at most ``width`` orders;
 2. a running aggregate inside each ``(key, bucket)``, partitioned by both;
-3. each bucket's total is that running value at the bucket's last row;
+3. each bucket's total, from a plain aggregate;
 4. a running aggregate over the much smaller table of bucket totals,
    exclusive of the current bucket, gives each bucket's *carry*;
 5. join the carry back on ``(key, bucket)`` and combine it with the running
    value inside the bucket.
 
-No task sees more than one bucket of one key, and steps 2-5 share one
-exchange of the input, so it is read and shuffled once.  The aggregate must
+No task sees more than one bucket of one key.  The aggregate must
 be associative (sum, min, max, count, list concatenation).
 """
 
@@ -32,19 +31,12 @@ KEY = "_key"
 #: ``rows / ROWS_PER_BUCKET`` rows, small enough for an unpartitioned window.
 ROWS_PER_BUCKET = 1 << 20
 
-#: Carry tables with at most this many rows are broadcast to the join; beyond
-#: it the join shuffles.  The bucket count is known before the join, so the
-#: broadcast size is bounded by construction.
-BROADCAST_BUCKETS = 200_000
-
-
 @dataclass(frozen=True)
 class Buckets:
     """Arrival buckets of width ``width`` over an integer order column."""
 
     order_col: str
     width: int
-    count: int
 
     def column(self) -> Column:
         return F.expr(f"`{self.order_col}` div {self.width}").alias(BUCKET)
@@ -56,24 +48,24 @@ def plan_buckets(
     rows_per_bucket: int = ROWS_PER_BUCKET,
     min_buckets: int | None = None,
 ) -> Buckets:
-    """Choose a bucket width from the order column's range and the row count.
+    """Choose a bucket width from where the rows lie and how many there are.
 
-    One small aggregate (min, max, count) runs here.  At least ``min_buckets``
-    buckets (default: four per core) keep small inputs parallel; large inputs
-    get about ``rows_per_bucket`` rows per bucket.
+    The width comes from the middle nine tenths of the rows, so a stray order
+    value far from the others adds a bucket of its own and doesn't widen the
+    rest.  One small aggregate (quantiles and count) runs here.  At least
+    ``min_buckets`` buckets (default: four per core) keep small inputs parallel;
+    large inputs get about ``rows_per_bucket`` rows per bucket.
     """
     stats = df.agg(
-        F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(order_col).alias("n")
+        F.percentile_approx(order_col, [0.05, 0.95]).alias("middle"), F.count(order_col).alias("n")
     ).first()
     if stats is None or stats["n"] == 0:
-        return Buckets(order_col, 1, 0)
+        return Buckets(order_col, 1)
     if min_buckets is None:
         min_buckets = 4 * df.sparkSession.sparkContext.defaultParallelism
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
-    buckets = max(min_buckets, math.ceil(n / rows_per_bucket), 1)
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    count = (hi // width) - (lo // width) + 2
-    return Buckets(order_col, width, count)
+    low, high = map(int, stats["middle"])
+    buckets = max(min_buckets, math.ceil(int(stats["n"]) / rows_per_bucket), 1)
+    return Buckets(order_col, max(1, math.ceil((high - low + 1) / (0.9 * buckets))))
 
 
 def key_struct(keys: list[str] | tuple[str, ...]) -> Column:
@@ -93,7 +85,6 @@ def running(
     order: list[str] | tuple[str, ...] = ("seq",),
     bucket: Column | None = None,
     inclusive: bool = True,
-    broadcast_carry: bool = False,
     carry_agg=None,
     carry_finish=None,
 ) -> DataFrame:
@@ -104,16 +95,12 @@ def running(
     (``F.max``, ``F.sum``, ...); ``combine(carry, inner)`` merges the carry of
     earlier buckets with the running value inside the bucket and must treat a
     null carry as "nothing before".  With ``inclusive=False`` the current row
-    is left out.  ``broadcast_carry`` may be set only when the number of
-    buckets is known to be small.  ``carry_agg`` folds per-bucket values
-    (default ``agg``) and ``carry_finish`` post-processes the folded carry,
+    is left out.  ``carry_agg`` folds per-bucket values (default ``agg``) and ``carry_finish`` post-processes the folded carry,
     for aggregates such as ``collect_list`` whose partial results need a
     different fold.
     """
     if bucket is None:
-        plan = plan_buckets(df, order[0])
-        bucket = plan.column()
-        broadcast_carry = broadcast_carry or (not keys and plan.count <= BROADCAST_BUCKETS)
+        bucket = plan_buckets(df, order[0]).column()
     keyed = df.select("*", key_struct(list(keys)), bucket.alias(BUCKET))
     ordered = Window.partitionBy(KEY, BUCKET).orderBy(*order)
     upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -123,19 +110,15 @@ def running(
     else:
         inner = inner.withColumn("_inner", agg(value).over(ordered.rowsBetween(Window.unboundedPreceding, -1)))
 
-    # A bucket's total is the inclusive running value at its last row.  Taking
-    # it from the windowed rows (already partitioned by key and bucket) reuses
-    # their exchange, so the input is scanned and shuffled once.
-    last = F.struct(*[F.col(c) for c in order])
-    per_bucket = inner.groupBy(KEY, BUCKET).agg(F.max_by("_incl", last).alias("_bv"))
+    # A plain aggregate gives the buckets' totals: it is combined before its
+    # shuffle and sorts nothing.
+    per_bucket = keyed.groupBy(KEY, BUCKET).agg(agg(value).alias("_bv"))
     w_carry = Window.orderBy(BUCKET) if not keys else Window.partitionBy(KEY).orderBy(BUCKET)
     w_carry = w_carry.rowsBetween(Window.unboundedPreceding, -1)
     folded = (carry_agg or agg)(F.col("_bv")).over(w_carry)
     if carry_finish is not None:
         folded = carry_finish(folded)
     carry = per_bucket.select(KEY, BUCKET, folded.alias("_carry"))
-    if broadcast_carry:
-        carry = F.broadcast(carry)
     joined = inner.join(carry, [KEY, BUCKET], "left")
     return joined.withColumn(out, combine(F.col("_carry"), F.col("_inner"))).drop(
         KEY, BUCKET, "_inner", "_incl", "_carry"

@@ -62,7 +62,6 @@ def running_click_leader(clicks: DataFrame, user_col: str = "user_name") -> tupl
         prefix.greatest_of,
         "best",
         bucket=plan.column(),
-        broadcast_carry=plan.count <= prefix.BROADCAST_BUCKETS,
     )
     leaders = best.select(
         F.col("seq").alias("at_seq"),
@@ -104,20 +103,10 @@ def running_max_field(clicks: DataFrame) -> DataFrame:
     Columns: ``at_seq, seq, user_name, url, max_ts``.
     """
     rows = _record(clicks)
-    plan = prefix.plan_buckets(rows, "seq")
-    small = plan.count <= prefix.BROADCAST_BUCKETS
-    first = prefix.running(
-        rows,
-        F.struct("seq", "user_name", "url"),
-        F.min,
-        prefix.least_of,
-        "first",
-        bucket=plan.column(),
-        broadcast_carry=small,
-    )
-    both = prefix.running(
-        first, F.col("ts"), F.max, prefix.greatest_of, "max_ts", bucket=plan.column(), broadcast_carry=small
-    )
+    # The first click is the same for every row: one aggregate finds it.
+    first = rows.agg(F.min(F.struct("seq", "user_name", "url"))).scalar()
+    timed = prefix.running(rows.select("seq", "ts"), F.col("ts"), F.max, prefix.greatest_of, "max_ts")
+    both = timed.withColumn("first", first)
     return both.select(F.col("seq").alias("at_seq"), "first.seq", "first.user_name", "first.url", "max_ts")
 
 

@@ -78,6 +78,8 @@ def window_counts(
     us = F.unix_micros(F.col(ts_col))
     pane = (us - F.pmod(us, F.lit(slide_us))).alias("_pane")
     panes = df.where(F.col(ts_col).isNotNull()).groupBy(pane, *keys).agg(F.count(F.lit(1)).alias("_n"))
+    # Dealt by key alone, a key's panes meet its windows without another shuffle.
+    panes = panes.repartition(*keys) if keys else panes
     offsets = F.sequence(F.lit(0), F.lit(size_us // slide_us - 1))
     fanned = panes.select("_pane", *keys, "_n", F.explode(offsets).alias("_k"))
     starts = fanned.select((F.col("_pane") - F.col("_k").cast("long") * F.lit(slide_us)).alias("_start"), *keys, "_n")

@@ -89,7 +89,7 @@ def hot_items_leaderboard_files(spark: SparkSession, data_dir: str, out_dir: str
     """Hourly top-5 hot items of every 5-minute step, written as text leaderboard blocks."""
     lines = behavior_lines(spark, data_dir)
     run = out_dir or new_run_dir(spark, "hot_items_leaderboard")
-    behavior.malformed_lines(lines).write.mode("errorifexists").parquet(f"{run}/quarantine")
+    behavior.lines_without_window(lines).write.mode("errorifexists").parquet(f"{run}/quarantine")
     # Compute the blocks once into a table; the text files and the returned
     # rows both come from it.
     hot_items_leaderboard_blocks(lines).write.mode("errorifexists").parquet(f"{run}/table")

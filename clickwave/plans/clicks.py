@@ -229,11 +229,12 @@ FROM web_clicks
 def running_click_leader(spark: SparkSession, data_dir: str, side_output_dir: str | None = None) -> DataFrame:
     """After each click, the user with the most clicks so far (newer record wins ties).
 
-    The running per-user counts are delivered as a side output when a folder is given.
+    The running per-user counts are delivered as a side output, to a folder of the
+    run's own under the shared folder if none is given.
     """
     leaders, per_user = running.running_click_leader(web_clicks(spark, data_dir))
-    if side_output_dir is not None:
-        per_user.write.mode("errorifexists").parquet(side_output_dir)
+    side_output_dir = side_output_dir or new_run_dir(spark, "running-user-clicks")
+    per_user.write.mode("errorifexists").parquet(side_output_dir)
     return leaders
 
 

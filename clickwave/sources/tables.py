@@ -1,7 +1,6 @@
 """Declared schemas of the click-stream tables and their readers.
 
-Tables are read with their declared schema, never inferred.  Event times are
-kept at millisecond precision, the precision of the click feed.
+Tables are read with their declared schema, never inferred.
 """
 
 from __future__ import annotations
@@ -51,11 +50,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def truncate_to_millis(col: F.Column) -> F.Column:
-    """Drop any sub-millisecond part of a timestamp."""
-    return F.timestamp_millis(F.unix_millis(col))
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 
@@ -84,6 +78,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_clicks(spark: SparkSession, data_dir: str, name: str = "web_clicks") -> DataFrame:
-    """A click channel as ``seq, user_name, url, ts`` with ts at millisecond precision."""
-    df = read_table(spark, data_dir, name)
-    return df.withColumn("ts", truncate_to_millis(F.col("ts")))
+    """A click channel as ``seq, user_name, url, ts``; filters on ``ts`` reach the scan."""
+    return read_table(spark, data_dir, name)

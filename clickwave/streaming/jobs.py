@@ -42,8 +42,12 @@ def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, mode: str = "a
     return df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW))
 
 
-def run_until_done(query: StreamingQuery, timeout_s: float = 900) -> None:
-    """Wait for an ``availableNow`` query to finish; fail if it does not."""
+def run_until_done(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait for an ``availableNow`` query to finish, however long it takes.
+
+    With ``timeout_s``, a query that is still running by then is stopped and the
+    wait fails.
+    """
     query.awaitTermination(timeout_s)
     if query.isActive:
         query.stop()
@@ -220,13 +224,17 @@ def start_running_click_leader(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Per-user click counts kept in state; after each micro-batch the leader so far
-    is written under the batch id.  Counts only grow, so the greatest record
-    written is the current leader."""
+    is written under the batch id.  A batch holds only the users it touched, so
+    it is compared with what the batches before it recorded."""
     clicks = click_stream(spark, in_dir, max_files_per_trigger=max_files_per_trigger)
     per_user = clicks.groupBy("user_name").agg(F.count(F.lit(1)).alias("clicks"), F.max("seq").alias("last_seq"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        best = batch.agg(F.max(F.struct("clicks", "last_seq", F.col("user_name").alias("leader"))).alias("b"))
+        record = batch.select("clicks", "last_seq", F.col("user_name").alias("leader"))
+        if batch_id:
+            earlier = batch.sparkSession.read.parquet(out_dir).where(F.col("batch_id") < batch_id)
+            record = record.unionByName(earlier.drop("batch_id"))
+        best = record.agg(F.max(F.struct("clicks", "last_seq", "leader")).alias("b"))
         best.where(F.col("b").isNotNull()).select("b.leader", "b.clicks", "b.last_seq").write.mode("overwrite").parquet(
             f"{out_dir}/batch_id={batch_id}"
         )
@@ -292,23 +300,23 @@ def start_follow_up_timers(
     return _writer(out, checkpoint, trigger or {"processingTime": "1 second"}).format("parquet").option("path", out_dir).start()
 
 
-def run_timers_until_fired(spark: SparkSession, query: StreamingQuery, out_dir: str, timeout_s: float = 300) -> None:
+def run_timers_until_fired(spark: SparkSession, query: StreamingQuery, out_dir: str, timeout_s: float | None = None) -> None:
     """Processing-time timers keep a query alive; stop it once every timer of the
-    clicks read so far has fired."""
-    deadline = time.time() + timeout_s
-    while time.time() < deadline:
+    clicks read so far has fired.  Fails if that takes longer than ``timeout_s``."""
+    began = time.time()
+    while True:
+        if timeout_s is not None and time.time() - began > timeout_s:
+            query.stop()
+            raise TimeoutError(f"timers of stream {query.id} have not all fired in {timeout_s}s")
         if query.exception() is not None:
             raise query.exception()
         progress = query.lastProgress
         if progress and progress.get("numInputRows", 0) == 0:
-            try:
-                out = spark.read.parquet(out_dir)
-                seen = out.where("kind = 'click'").select("user_name", "at_ms").distinct().count()
-                fired = out.where("kind = 'timer'").count()
-                if seen and fired >= seen:
-                    break
-            except Exception:
-                pass
+            out = spark.read.schema(processors.FOLLOW_UP_SCHEMA).parquet(out_dir)
+            seen = out.where("kind = 'click'").select("user_name", "at_ms").distinct().count()
+            fired = out.where("kind = 'timer'").count()
+            if seen and fired >= seen:
+                break
         time.sleep(2)
     query.stop()
 
@@ -359,7 +367,7 @@ def start_hot_items(
     """Hot items from behaviour CSV files as they arrive: malformed lines go to the
     quarantine; the top ``n`` items of each closed window are appended once."""
     lines = numbered_line_stream(spark, lines_dir, max_files_per_trigger)
-    bad = behavior.malformed_lines(lines)
+    bad = behavior.lines_without_window(lines)
     quarantine = _writer(bad, f"{checkpoint}/quarantine", trigger).format("parquet").option("path", quarantine_dir).start()
     views = behavior.page_views(lines).withWatermark("event_time", delay)
     counts = windows.sliding_item_views(views)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwave.sources.tables import CLICKS_SCHEMA, truncate_to_millis
+from clickwave.sources.tables import CLICKS_SCHEMA
 from clickwave.sources.text import relative_path, root_path
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -19,11 +19,11 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 def click_stream(
     spark: SparkSession, folder: str, fmt: str = "parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Click files arriving in ``folder`` as ``seq, user_name, url, ts`` (ts at ms precision)."""
+    """Click files arriving in ``folder`` as ``seq, user_name, url, ts`` ."""
     reader = spark.readStream.schema(CLICKS_SCHEMA).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(folder).withColumn("ts", truncate_to_millis(F.col("ts")))
+    return reader.load(folder)
 
 
 def numbered_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

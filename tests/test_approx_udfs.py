@@ -160,10 +160,11 @@ def test_hot_key_is_spread_over_buckets(spark):
     rows = [(i, "hot" if i % 10 else f"u{i}", "x", None) for i in range(5000)]
     df = spark.createDataFrame(rows, "seq bigint, user_name string, url string, ts timestamp")
     plan = prefix.plan_buckets(df, "seq", rows_per_bucket=256, min_buckets=1)
-    assert plan.count > 10
     from clickwave.operators import running
 
-    got = {r["at_seq"]: r["clicks"] for r in running.running_user_clicks(df).collect()}
+    sizes = [r["count"] for r in df.groupBy(plan.column()).count().collect()]
+    assert len(sizes) > 10 and max(sizes) <= 2 * 256
+    got = {r["at_seq"]: r["clicks"] for r in running.running_user_clicks(df, plan=plan).collect()}
     assert got[4999] == sum(1 for i in range(5000) if i % 10)
 
 

@@ -16,48 +16,49 @@ def ms(v):
     return dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=v)
 
 
-# Seven clicks; the last two arrive out of order.
-SEVEN = [
-    (0, "Tom", "fav/", 1000), (1, "Tom", "cart/", 2000), (2, "Nancy", "fav/", 3000),
-    (3, "Jerry", "fav/", 4000), (4, "Tom", "home/", 5000), (5, "Carl", "like/", 700),
-    (6, "Tom", "fav/", 600),
+# Made-up clicks: equal times, late arrivals, a user without a name, times on both sides of a
+# window boundary, and two URLs with equally many views.
+CLICKS = [
+    (10, "ana", "home/", 12_000), (11, "ben", "cart/", 12_000), (12, "ana", "home/", 9_999),
+    (13, None, "search/", 10_000), (14, "ben", "home/", 21_500), (15, "ana", "cart/", 8_000),
+    (16, None, "home/", 21_500), (17, "cy", "search/", 30_000),
 ]
 
 
 @pytest.fixture(scope="module")
-def seven(spark):
-    return spark.createDataFrame([(s, u, l, ms(t)) for s, u, l, t in SEVEN], CLICK_SCHEMA)
+def clicks(spark):
+    return spark.createDataFrame([(s, u, l, ms(t)) for s, u, l, t in CLICKS], CLICK_SCHEMA)
 
 
 def rows(df, *cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
-def test_running_user_clicks(seven):
-    got = rows(running.running_user_clicks(seven), "at_seq", "clicks")
-    assert got == [(0, 1), (1, 2), (2, 1), (3, 1), (4, 3), (5, 1), (6, 4)]
+def test_running_user_clicks(clicks):
+    got = rows(running.running_user_clicks(clicks), "at_seq", "clicks")
+    assert got == [(10, 1), (11, 1), (12, 2), (13, 1), (14, 2), (15, 3), (16, 2), (17, 1)]
 
 
-def test_running_leader_newer_wins_tie(spark, seven):
-    leaders, _ = running.running_click_leader(seven)
-    assert [r["leader"] for r in leaders.orderBy("at_seq").collect()] == ["Tom"] * 7
+def test_running_leader_newer_wins_tie(spark, clicks):
+    leaders, _ = running.running_click_leader(clicks)
+    assert [r["leader"] for r in leaders.orderBy("at_seq").collect()] == ["ana", "ben", "ana", "ana", "ben", "ana", "ana", "ana"]
     abba = spark.createDataFrame([(1, "a", "x", ms(1)), (2, "b", "x", ms(2)), (3, "b", "x", ms(3)), (4, "a", "x", ms(4))], CLICK_SCHEMA)
     leaders, _ = running.running_click_leader(abba)
     got = [(r["leader"], r["clicks"]) for r in leaders.orderBy("at_seq").collect()]
     assert got == [("a", 1), ("b", 1), ("b", 2), ("a", 2)]
 
 
-def test_running_min_and_max_by(seven):
-    mins = running.running_min_by_time(seven).orderBy("at_seq").collect()
-    assert [r["seq"] for r in mins] == [0, 0, 0, 0, 0, 5, 6]
-    maxs = running.running_max_by_time(seven).orderBy("at_seq").collect()
-    assert [r["seq"] for r in maxs] == [0, 1, 2, 3, 4, 4, 4]
+def test_running_min_and_max_by(clicks):
+    mins = running.running_min_by_time(clicks).orderBy("at_seq").collect()
+    assert [r["seq"] for r in mins] == [10, 10, 12, 12, 12, 15, 15, 15]
+    maxs = running.running_max_by_time(clicks).orderBy("at_seq").collect()
+    assert [r["seq"] for r in maxs] == [10, 10, 10, 10, 14, 14, 14, 17]
 
 
-def test_running_max_field_keeps_first_record(seven):
-    out = running.running_max_field(seven).orderBy("at_seq").collect()
-    assert {(r["user_name"], r["url"]) for r in out} == {("Tom", "fav/")}
-    assert [r["max_ts"] for r in out] == [ms(t) for t in (1000, 2000, 3000, 4000, 5000, 5000, 5000)]
+def test_running_max_field_keeps_first_record(clicks):
+    out = running.running_max_field(clicks).orderBy("at_seq").collect()
+    assert {(r["user_name"], r["url"]) for r in out} == {("ana", "home/")}
+    assert [r["max_ts"] for r in out] == [ms(t) for t in (12_000, 12_000, 12_000, 12_000, 21_500, 21_500, 21_500, 30_000)]
 
 
 def test_equal_times_keep_first_arrival(spark):
@@ -66,17 +67,17 @@ def test_equal_times_keep_first_arrival(spark):
     assert running.latest_click(df).first()["seq"] == 3
 
 
-def test_running_url_sets(seven):
-    last = {r["user_name"]: r["urls"] for r in running.running_url_sets(seven).orderBy("at_seq").collect()}
-    assert last == {"Tom": ["cart/", "fav/", "home/"], "Nancy": ["fav/"], "Jerry": ["fav/"], "Carl": ["like/"]}
+def test_running_url_sets(clicks):
+    last = {r["user_name"]: r["urls"] for r in running.running_url_sets(clicks).orderBy("at_seq").collect()}
+    assert last == {"ana": ["cart/", "home/"], "ben": ["cart/", "home/"], None: ["home/", "search/"], "cy": ["search/"]}
 
 
-def test_sliding_and_tumbling_windows(seven):
-    tumbling = rows(windows.tumbling_user_clicks(seven), "user_name", "clicks")
-    assert tumbling == [("Carl", 1), ("Jerry", 1), ("Nancy", 1), ("Tom", 4)]
-    sliding = windows.sliding_user_clicks(seven)
-    assert sliding.count() == 24
-    assert sorted({r["window_start"] for r in sliding.collect()}) == [ms(v) for v in range(-50000, 1, 10000)]
+def test_sliding_and_tumbling_windows(clicks):
+    named = windows.tumbling_user_clicks(clicks).where("user_name is not null")
+    assert rows(named, "user_name", "clicks") == [("ana", 1), ("ana", 2), ("ben", 1), ("ben", 1), ("cy", 1)]
+    sliding = windows.sliding_user_clicks(clicks)
+    assert sliding.count() == 27
+    assert sorted({r["window_start"] for r in sliding.collect()}) == [ms(v) for v in range(-50000, 30001, 10000)]
 
 
 def test_window_boundary(spark):
@@ -84,9 +85,9 @@ def test_window_boundary(spark):
     assert windows.tumbling_user_clicks(df).count() == 2
 
 
-def test_last_click_to_arrive(seven):
-    act = windows.tumbling_user_activity(seven).where("user_name = 'Tom'").first()
-    assert act["clicks"] == 4 and act["last_click_ts"] == ms(600)
+def test_last_click_to_arrive(clicks):
+    act = windows.tumbling_user_activity(clicks).where("user_name = 'ana'").orderBy("window_start").first()
+    assert act["clicks"] == 2 and act["last_click_ts"] == ms(8_000)
 
 
 def test_distinct_urls_counts_urls(spark):
@@ -94,21 +95,21 @@ def test_distinct_urls_counts_urls(spark):
     assert windows.tumbling_distinct_urls(df).first()["distinct_urls"] == 2
 
 
-def test_url_ranking_ties_by_url(seven):
-    top = ranking.window_top_urls(seven).where(F.col("window_start") == ms(0)).orderBy("rank").collect()
-    assert [(r["url"], r["views"]) for r in top] == [("fav/", 4), ("cart/", 1), ("home/", 1)]
+def test_url_ranking_ties_by_url(clicks):
+    top = ranking.window_top_urls(clicks).where(F.col("window_start") == ms(0)).orderBy("rank").collect()
+    assert [(r["url"], r["views"]) for r in top] == [("home/", 4), ("cart/", 2), ("search/", 2)]
 
 
-def test_watermarks(seven):
-    trace = event_time.watermark_trace(seven).orderBy("seq").collect()
+def test_watermarks(clicks):
+    trace = event_time.watermark_trace(clicks).orderBy("seq").collect()
     wm = [None if r["watermark"] is None else int((r["watermark"] - ms(0)).total_seconds() * 1000) for r in trace]
-    assert wm == [None, 999, 1999, 2999, 3999, 4999, 4999]
-    assert [r["behind"] for r in trace] == [None, False, False, False, False, True, True]
+    assert wm == [None, 11_999, 11_999, 11_999, 11_999, 21_499, 21_499, 21_499]
+    assert [r["behind"] for r in trace] == [None, False, True, True, False, True, False, False]
 
 
-def test_late_drops_depend_on_window_size(seven):
-    assert event_time.late_event_drops(seven, "10 seconds", None, "0 seconds").count() == 0
-    assert rows(event_time.late_event_drops(seven, "1 second", None, "0 seconds"), "seq") == [(5,), (6,)]
+def test_late_drops_depend_on_window_size(clicks):
+    assert event_time.late_event_drops(clicks, "40 seconds", None, "0 seconds").count() == 0
+    assert rows(event_time.late_event_drops(clicks, "1 second", None, "0 seconds"), "seq") == [(12,), (13,), (15,)]
 
 
 def test_tokenizer_edges(spark):
@@ -118,9 +119,9 @@ def test_tokenizer_edges(spark):
 
 
 def test_word_count_running(spark):
-    lines = spark.createDataFrame([("f", 1, "cat cat dog fish fish fish fish dog dog")], "file_name string, line_no bigint, line string")
+    lines = spark.createDataFrame([("f", 1, "owl fox owl  elk")], "file_name string, line_no bigint, line string")
     got = [(r["word"], r["running_count"]) for r in running.running_word_count(lines).orderBy("pos").collect()]
-    assert got == [("cat", 1), ("cat", 2), ("dog", 1), ("fish", 1), ("fish", 2), ("fish", 3), ("fish", 4), ("dog", 2), ("dog", 3)]
+    assert got == [("owl", 1), ("fox", 1), ("owl", 2), ("", 1), ("elk", 1)]
 
 
 def test_age_bands(spark):
@@ -146,6 +147,16 @@ def test_behaviour_parsing(spark):
     assert sorted(r["line_no"] for r in behavior.malformed_lines(lines).collect()) == [2, 3, 5, 6, 7]
 
 
+def test_greatest_and_least_times(spark):
+    ends = [-(2**63), 2**63 - 1, -1, 9_223_372_036_854]
+    lines = spark.createDataFrame([("b.csv", i, f"u,i,c,pv,{t}") for i, t in enumerate(ends)], "file_name string, line_no bigint, line string")
+    parsed = behavior.parse_behavior_lines(lines).orderBy("line_no")
+    got = [(r["valid"], r["timed"]) for r in parsed.select("valid", F.col("event_time").isNotNull().alias("timed")).collect()]
+    assert got == [(True, False), (True, False), (True, True), (True, True)]
+    assert rows(behavior.lines_without_window(lines), "line_no") == [(0,), (1,)]
+    assert ranking.hot_items(lines.where("line_no < 3")).count() == 12
+
+
 def test_strict_parsing_fails(spark):
     lines = spark.createDataFrame([("b.csv", 1, "u,i,c")], "file_name string, line_no bigint, line string")
     with pytest.raises(Exception):
@@ -177,6 +188,18 @@ def test_event_time_format(spark):
     assert texts == ["1970-01-01 00:00:00.0", "1970-01-01 00:00:00.1", "1970-01-01 00:00:00.12", "1970-01-01 00:00:00.123"]
 
 
+def test_microseconds_are_shown(spark):
+    df = spark.createDataFrame([(dt.datetime(2026, 3, 2, 0, 0, 0, 120_456),)], "ts timestamp")
+    assert df.select(formats.format_event_time(F.col("ts"))).first()[0] == "2026-03-02 00:00:00.120456"
+
+
+def test_stray_orders_widen_no_bucket(spark):
+    usual = spark.range(100_000, 130_000).select(F.col("id").alias("seq"))
+    largest = lambda df: df.groupBy(prefix.plan_buckets(df, "seq", min_buckets=32).column()).count().agg(F.max("count")).first()[0]
+    stray = spark.createDataFrame([(1,), (2**62,)], "seq bigint")
+    assert largest(usual.unionByName(stray)) <= 2 * largest(usual)
+
+
 def test_empty_input(spark):
     empty = spark.createDataFrame([], CLICK_SCHEMA)
     assert running.running_user_clicks(empty).count() == 0
@@ -189,7 +212,7 @@ def test_prefix_scan_independent_of_bucket_width(spark):
     df = spark.createDataFrame(data, CLICK_SCHEMA)
     want = rows(running.running_user_clicks(df), "at_seq", "clicks")
     for width in (1, 13, 10_000):
-        b = prefix.Buckets("seq", width, 0)
+        b = prefix.Buckets("seq", width)
         got = prefix.running(df, F.lit(1).cast("long"), F.sum, prefix.sum_of, "clicks", keys=["user_name"], bucket=b.column())
         assert rows(got.withColumnRenamed("seq", "at_seq"), "at_seq", "clicks") == want
 

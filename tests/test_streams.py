@@ -123,6 +123,25 @@ def test_click_leader_and_url_sets_streams(spark, tmp_path):
     assert got == compare.spark_rows(running.user_url_sets(table))
 
 
+def test_click_leader_stays_when_a_batch_lacks_it(spark, tmp_path):
+    feed, out, ck = (str(tmp_path / n) for n in ("feed", "out", "ck"))
+    clicks = [(i, "a" if i < 10 else "b", "x", ms(i)) for i in range(16)]
+    write_feed(spark, feed, [clicks[:10], clicks[10:13]])
+    jobs.run_until_done(jobs.start_running_click_leader(spark, feed, out, ck, max_files_per_trigger=1))
+    write_feed(spark, feed, [clicks[13:]], start_index=2)
+    jobs.run_until_done(jobs.start_running_click_leader(spark, feed, out, ck, max_files_per_trigger=1))
+    recorded = spark.read.parquet(out).orderBy("batch_id").collect()
+    assert [(r["leader"], r["clicks"]) for r in recorded] == [("a", 10)] * 3
+
+
+def test_waiting_too_long_is_an_error(spark, tmp_path):
+    feed, out, ck = (str(tmp_path / n) for n in ("feed", "out", "ck"))
+    write_feed(spark, feed, [[(1, "a", "x", ms(1))]])
+    query = jobs.start_follow_up_timers(spark, feed, out, ck, 3_600_000)
+    with pytest.raises(TimeoutError):
+        jobs.run_timers_until_fired(spark, query, out, timeout_s=1)
+
+
 def test_click_ingest_rejects_bad_rows(spark, tmp_path):
     feed, out, rejects, ck = (str(tmp_path / n) for n in ("feed", "out", "rejects", "ck"))
     os.makedirs(feed)
