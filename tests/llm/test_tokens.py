@@ -1,6 +1,7 @@
 """Token operators against the tokenizers library and exact round trips."""
 
 import os
+import random
 import zlib
 from collections import defaultdict
 
@@ -36,6 +37,18 @@ def test_pieces_give_the_ids_of_whole_texts(name):
     assert [np.frombuffer(f, "<u4").tolist() for f in found] == [library_ids(name, t) for t in TEXTS]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_cuts_between_letters_and_punctuation_change_no_id(name):
+    """Random mixes of letters, marks, quotes, digits and white space."""
+    chars = [*"aBéİıßΣ中'.,|$_1² \n\t", "\u0301", "\u00a0", "'s", " a", "<|endoftext|>"]
+    rng = random.Random(7)
+    texts = ["".join(rng.choices(chars, k=rng.randrange(12))) for _ in range(5000)]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    expected = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    found = library_encoder(read_spec(name)).ids(texts)
+    assert [np.frombuffer(f, "<u4").tolist() for f in found] == expected
+
+
 def test_byte_bpe_equals_the_library_and_decodes(docs):
     spec = read_spec("byte_bpe_50k.json")
     found = {r.doc_id: r for r in decode_ids(encode_texts(docs, spec), spec).collect()}
