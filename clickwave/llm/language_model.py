@@ -28,10 +28,10 @@ from clickwave.llm.common import record_batch, saved
 from clickwave.llm.gru import Adam, Weights, backward, forward, gru_weights, states_after
 from clickwave.session import ship_code
 
-HIDDEN = 12
+HIDDEN = 16
 #: The output softmax: so many classes of so many words each.
-CLASSES = 32
-CLASS_WORDS = 32
+CLASSES = 64
+CLASS_WORDS = 64
 SYMBOLS = CLASSES * CLASS_WORDS
 #: The symbol of all words that the network doesn't know.
 RARE = SYMBOLS - 1

@@ -50,6 +50,15 @@ def test_likelihoods(spark):
     assert score_documents(table.where("doc_id < 0"), "true").count() == 0
 
 
+def test_likelihoods_tell_the_first_thousands_of_words_apart(spark):
+    """Words of equal count get scores of their own from the network, far down the list of words."""
+    often, less = [f"a{i}" for i in range(1100)], [f"b{i}" for i in range(1000)]
+    rows = [(0, " ".join(often * 3 + less * 2)), *enumerate(less, 1)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    scores = [r.score for r in score_documents(table, "doc_id > 0").where("held_out").collect()]
+    assert len(scores) == 1000 and max(scores) - min(scores) > 0.001
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(4)
     vectors = rng.standard_normal((1500, 16)).astype(np.float32).astype(float)
