@@ -54,9 +54,12 @@ def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def packed_documents(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """All documents packed into sequences of at most 2,048 tokens."""
+    """Place and digest of all documents' pieces, packed into sequences of at most 2,048 tokens."""
     spec = read_spec("word_bpe_49k.json", tokenizer_dir)
-    return pack_documents(read_table(spark, data_dir, "documents"), spec)
+    packed = pack_documents(read_table(spark, data_dir, "documents"), spec)
+    return packed.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

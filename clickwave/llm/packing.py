@@ -11,7 +11,6 @@ thousand rows at any corpus size.
 
 from __future__ import annotations
 
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -26,8 +25,10 @@ from clickwave.llm.tokens import library_encoder
 from clickwave.session import ship_code
 
 SEQUENCE_TOKENS = 2048
+#: Bytes of token ids handed on at once.
+TOGETHER = 16_000_000
 
-PIECE = "doc_id long, piece long, start long, length long, ids_crc32 long"
+PIECE = "doc_id long, piece long, start long, length long, ids binary"
 RANKED = f"{PIECE}, task long, nth long"
 
 
@@ -98,19 +99,28 @@ def token_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, task = library_encoder(spec), TaskContext.get().partitionId()
         end, seen = end_id.to_bytes(4, "little"), defaultdict(int)
+        rows, size = [], 0
+
+        def found() -> pa.RecordBatch:
+            columns = dict(zip((c.split()[0] for c in RANKED.split(", ")), zip(*rows, strict=True), strict=True))
+            return record_batch(**{k: pa.array(v, None if k == "ids" else pa.int64()) for k, v in columns.items()})
+
         for batch in batches:
-            rows = []
             names = batch.column("doc_id").to_pylist()
             for name, ids in zip(names, encoder.ids(batch.column("text").to_pylist()), strict=True):
                 ids += end
                 for piece, start in enumerate(range(0, len(ids) // 4, room)):
                     part = ids[4 * start : 4 * (start + room)]
                     length = len(part) // 4
-                    rows.append((name, piece, start, length, zlib.crc32(part), task, seen[length]))
+                    rows.append((name, piece, start, length, part, task, seen[length]))
                     seen[length] += 1
+                    size += len(part)
+                    if size >= TOGETHER:
+                        yield found()
+                        rows, size = [], 0
             if rows:
-                columns = [pa.array(c, pa.int64()) for c in zip(*rows, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in RANKED.split(", ")])
+                yield found()
+                rows, size = [], 0
 
     return id_and_text(docs, id_col, text_col).mapInArrow(cut, RANKED)
 
@@ -127,7 +137,9 @@ def pack_documents(
 
     A document is its token ids and ``end_id``; only longer ones than ``room``
     are cut, into pieces of ``room`` tokens and a last one that may be shorter.
-    Returns ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.
+    Returns ``doc_id, piece, start, length, ids, sequence_id, offset``: a sequence
+    is the ``ids`` of its pieces, little-endian unsigned 32-bit integers, joined in
+    order of ``offset``.
 
     Null texts count as empty and hold the end id alone.  Null ids and repeated
     rows are packed like any other row.  An empty table gives no rows.

@@ -75,15 +75,20 @@ def test_token_files_hold_documents_in_order(spark, docs, tmp_path):
 
 def test_packing_fills_sequences_without_gaps(docs):
     found = pack_documents(docs, read_spec("word_bpe_49k.json"), room=64).collect()
-    sequences, pieces = defaultdict(list), defaultdict(int)
+    sequences, pieces, texts = defaultdict(list), defaultdict(int), defaultdict(dict)
     for r in found:
         sequences[r.sequence_id].append((r.offset, r.length))
         pieces[r.doc_id] += r.length
+        texts[r.doc_id][r.start] = np.frombuffer(r.ids, "<u4").tolist()
+        assert len(texts[r.doc_id][r.start]) == r.length
     for own in sequences.values():
         own.sort()
         assert [o for o, _ in own] == [sum(n for _, n in own[:i]) for i in range(len(own))]
         assert sum(n for _, n in own) <= 64
     assert pieces == {100 - i: len(library_ids("word_bpe_49k.json", t)) + 1 for i, t in enumerate(TEXTS)}
+    for i, t in enumerate(TEXTS):
+        own = texts[100 - i]
+        assert sum((own[start] for start in sorted(own)), []) == [*library_ids("word_bpe_49k.json", t), 0]
     assert pack_documents(docs.where("doc_id < 0"), read_spec("word_bpe_49k.json")).count() == 0
 
 
