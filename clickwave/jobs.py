@@ -16,11 +16,12 @@ import argparse
 import sys
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from clickwave.operators import ranking, running
 from clickwave.session import use_utc
 from clickwave.sources import behavior
-from clickwave.sources.text import read_numbered_lines
+from clickwave.sources.text import read_numbered_lines, read_text_lines
 from clickwave.streaming import jobs as stream_jobs
 
 
@@ -31,6 +32,8 @@ def hot_items_job(spark: SparkSession, input_dir: str, output: str, quarantine:
     lines = read_numbered_lines(spark, input_dir)
     if quarantine and not strict:
         behavior.malformed_lines(lines).write.mode("errorifexists").parquet(quarantine)
+    if not strict:  # only the error of strict mode names a line
+        lines = read_text_lines(spark, input_dir).withColumn("line_no", F.lit(None).cast("long"))
     ranking.hot_items(lines, n=n, strict=strict).write.mode("errorifexists").parquet(output)
 
 

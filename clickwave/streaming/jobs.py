@@ -18,8 +18,9 @@ from clickwave.operators import transforms, windows
 from clickwave.session import ship_code
 from clickwave.sources import behavior
 from clickwave.sources.tables import CLICKS_SCHEMA
+from clickwave.sources.text import number_lines
 from clickwave.streaming import processors
-from clickwave.streaming.sources import click_stream, numbered_line_stream, use_rocksdb_state
+from clickwave.streaming.sources import click_stream, line_stream, use_rocksdb_state
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -366,10 +367,13 @@ def start_hot_items(
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Hot items from behaviour CSV files as they arrive: malformed lines go to the
     quarantine; the top ``n`` items of each closed window are appended once."""
-    lines = numbered_line_stream(spark, lines_dir, max_files_per_trigger)
-    bad = behavior.lines_without_window(lines)
-    quarantine = _writer(bad, f"{checkpoint}/quarantine", trigger).format("parquet").option("path", quarantine_dir).start()
-    views = behavior.page_views(lines).withWatermark("event_time", delay)
+    lines = line_stream(spark, lines_dir, max_files_per_trigger)
+    put = _batch_sink(quarantine_dir)
+    keep_bad = lambda batch, batch_id: put(behavior.lines_without_window(number_lines(batch)), batch_id)
+    quarantine = _writer(lines, f"{checkpoint}/quarantine", trigger).foreachBatch(keep_bad).start()
+    # Windows count views whatever their line.
+    unnumbered = lines.withColumn("line_no", F.lit(None).cast("long"))
+    views = behavior.page_views(unnumbered).withWatermark("event_time", delay)
     counts = windows.sliding_item_views(views)
     main = _writer(counts, f"{checkpoint}/hot_items", trigger).foreachBatch(_rank_batches(out_dir, "item_id", "views", n)).start()
     return main, quarantine
@@ -380,6 +384,6 @@ def start_running_word_count(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Word counts kept in state; each micro-batch writes only the words it touched."""
-    lines = numbered_line_stream(spark, lines_dir, max_files_per_trigger)
+    lines = line_stream(spark, lines_dir, max_files_per_trigger)
     counts = transforms.tokenize_words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     return _writer(counts, checkpoint, trigger, "update").foreachBatch(_batch_sink(out_dir)).start()

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickwave.sources.tables import CLICKS_SCHEMA
-from clickwave.sources.text import relative_path, root_path
+from clickwave.sources.text import located_lines
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -26,19 +25,13 @@ def click_stream(
     return reader.load(folder)
 
 
-def numbered_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Text files arriving under ``folder`` as ``file_name, line_no, line``.
+def line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Text files arriving under ``folder`` as ``file_name, block, line``; large files are split across tasks.
 
-    Each file is read whole so its lines can be numbered; ``file_name`` is the
-    path relative to ``folder``.
+    ``file_name`` is the path relative to ``folder``.  ``number_lines`` numbers
+    the lines of a micro-batch, which holds whole files.
     """
     reader = spark.readStream.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.text(folder, wholetext=True)
-    body = F.regexp_replace(F.col("value"), "\n\\z", "")
-    lines = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
-    return files.select(
-        relative_path(F.col("_metadata.file_path"), root_path(folder)).alias("file_name"),
-        F.posexplode(lines).alias("pos", "line"),
-    ).select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    return located_lines(reader.text(folder, lineSep="\n"), folder)

@@ -3,7 +3,8 @@
 import os
 
 from clickwave import jobs
-
+from clickwave.sources.text import read_numbered_lines
+from clickwave.streaming import jobs as stream_jobs
 
 
 def _write(folder, name, lines):
@@ -34,6 +35,27 @@ def test_word_count_job(spark, tmp_path):
     assert got == [(1, 0, "cat", 1), (1, 1, "cat", 2), (1, 2, "dog", 1), (2, 0, "", 1), (3, 0, "fish", 1), (3, 1, "", 2), (3, 2, "dog", 2)]
 
 
+def test_lines_of_split_files_are_numbered(spark, tmp_path):
+    """A long file is read by several tasks, and its lines keep their numbers, also in a stream."""
+    src, out = str(tmp_path / "csv"), str(tmp_path / "out")
+    files = {"a/long.csv": [f"line {i}" * (i % 5) for i in range(2000)], "b.csv": ["", "x"], "none.csv": []}
+    for name, lines in files.items():
+        _write(src, name, lines)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        found = read_numbered_lines(spark, src)
+        assert found.rdd.getNumPartitions() > 10
+        expected = sorted((name, i, line) for name, lines in files.items() for i, line in enumerate(lines, 1))
+        assert sorted(map(tuple, found.collect())) == expected
+        # None of these lines is a behaviour record, so all go to the quarantine.
+        for query in stream_jobs.start_hot_items(spark, src, out, out + "-q", out + "-ck"):
+            stream_jobs.run_until_done(query)
+        bad = spark.read.parquet(out + "-q").select("file_name", "line_no", "line")
+        assert sorted(map(tuple, bad.collect())) == expected
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_parse_behavior_job_strict_and_quarantine(spark, tmp_path):
     import pytest
 
