@@ -12,7 +12,8 @@ Layout of a block, all numbers little-endian::
     u32 documents | u64 token ids | u64 words
     i64 doc_id x documents | u64 first token x documents | u64 words | newline
 
-The newline lets Spark's text writer, with its atomic commits, write the files.
+Documents without an id come first, in blocks of their own: those begin with
+b"S8B0", and 0 stands for each id.  The newline lets Spark's text writer, with its atomic commits, write the files.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ PACKINGS = (
 ESCAPE = len(PACKINGS)
 HEADER = struct.Struct("<4sIIIQQ")
 MAGIC = b"S8B1"
+#: Begins a block of documents without an id.
+UNNAMED = b"S8B0"
 #: A block is closed when it holds this many ids, and a file after so many blocks.
 BLOCK_TOKENS = 1 << 17
 FILE_BLOCKS = 64
@@ -101,27 +104,29 @@ def unpack(words: np.ndarray) -> np.ndarray:
     return out
 
 
-def write_block(shard: int, number: int, doc_ids: list[int], ids: list[np.ndarray]) -> bytes:
-    """A block of whole documents in the layout above, without its newline."""
+def write_block(shard: int, number: int, doc_ids: list[int | None], ids: list[np.ndarray]) -> bytes:
+    """A block of whole documents in the layout above, without its newline; all or none have an id."""
+    magic = UNNAMED if doc_ids[0] is None else MAGIC
     flat = np.concatenate(ids)
     lengths = np.array([len(i) for i in ids])
     first = np.cumsum(lengths) - lengths
     words = pack(flat)
-    head = HEADER.pack(MAGIC, shard, number, len(ids), len(flat), len(words))
+    head = HEADER.pack(magic, shard, number, len(ids), len(flat), len(words))
     return b"".join(
-        [head, np.array(doc_ids, "<i8").tobytes(), first.astype("<u8").tobytes(), words.astype("<u8").tobytes()]
+        [head, np.array([i or 0 for i in doc_ids], "<i8").tobytes(), first.astype("<u8").tobytes(), words.astype("<u8").tobytes()]
     )
 
 
-def read_blocks(data: bytes) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+def read_blocks(data: bytes) -> Iterator[tuple[int, int, pa.Array, np.ndarray, np.ndarray]]:
     """Shard, block number, document ids, first tokens and token ids of each block of a file."""
     at = 0
     while at < len(data):
         magic, shard, number, docs, tokens, n = HEADER.unpack_from(data, at)
-        if magic != MAGIC:
+        if magic not in (MAGIC, UNNAMED):
             raise ValueError(f"no block begins at byte {at}")
         at += HEADER.size
-        doc_ids = np.frombuffer(data, "<i8", docs, at)
+        named = magic == MAGIC
+        doc_ids = pa.array(np.frombuffer(data, "<i8", docs, at)) if named else pa.nulls(docs, pa.int64())
         first = np.frombuffer(data, "<u8", docs, at + 8 * docs).astype(np.int64)
         ids = unpack(np.frombuffer(data, "<u8", n, at + 16 * docs))
         if len(ids) != tokens:
@@ -141,8 +146,8 @@ def write_token_files(
     """Encode every text, append ``end_id`` and write the ids under ``path`` in ascending id order.
 
     ``spec`` is the tokenizer's JSON text.  Null texts count as empty and hold the
-    end id alone.  Rows with a null id can't be named in a file: they raise an
-    error.  Rows with equal ids are all written, next to each other.
+    end id alone.  Rows with a null id come first, ordered by a hash of their texts.
+    Rows with equal ids are all written, next to each other.
     """
     ship_code(docs.sparkSession)
 
@@ -153,8 +158,10 @@ def write_token_files(
         for batch in batches:
             names = batch.column("doc_id").to_pylist()
             for name, ids in zip(names, encoder.ids(batch.column("text").to_pylist()), strict=True):
-                if name is None:
-                    raise ValueError("a document without an id can't be written to a token file")
+                if doc_ids and doc_ids[-1] is None and name is not None:
+                    block = write_block(shard, number, doc_ids, held)
+                    yield record_batch(block=pa.array([block], pa.binary()))
+                    number, size, doc_ids, held = number + 1, 0, [], []
                 doc_ids.append(name)
                 held.append(np.concatenate([np.frombuffer(ids, "<u4"), end]))
                 size += len(held[-1])
@@ -166,8 +173,10 @@ def write_token_files(
             block = write_block(shard, number, doc_ids, held)
             yield record_batch(block=pa.array([block], pa.binary()))
 
-    ordered = id_and_text(docs, id_col, text_col).repartitionByRange("doc_id")
-    blocks = ordered.sortWithinPartitions("doc_id").mapInArrow(encode, "block binary")
+    # The hash deals documents without an id to many tasks.
+    order = ["doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))]
+    ordered = id_and_text(docs, id_col, text_col).repartitionByRange(*order).sortWithinPartitions(*order)
+    blocks = ordered.mapInArrow(encode, "block binary")
     # Text files hold the bytes of a string as they are.
     as_text = blocks.select(F.col("block").cast("string").alias("value"))
     as_text.write.option("maxRecordsPerFile", FILE_BLOCKS).text(path)

@@ -73,6 +73,17 @@ def test_token_files_hold_documents_in_order(spark, docs, tmp_path):
         start += len(ids)
 
 
+def test_token_files_keep_documents_without_an_id(spark, tmp_path):
+    path = str(tmp_path / "tokens")
+    rows = [(0, "a b"), (None, "c d e"), (-5, "f"), (None, None)]
+    write_token_files(spark.createDataFrame(rows, "doc_id bigint, text string"), path, read_spec("byte_bpe_50k.json"))
+    found = read_token_files(spark, path).orderBy("start").collect()
+    assert [r.doc_id for r in found] == [None, None, -5, 0]
+    crc = lambda text: zlib.crc32(np.array([*library_ids("byte_bpe_50k.json", text), 2], "<u4").tobytes())
+    assert {r.ids_crc32 for r in found[:2]} == {crc("c d e"), crc("")}
+    assert [r.ids_crc32 for r in found[2:]] == [crc("f"), crc("a b")]
+
+
 def test_packing_fills_sequences_without_gaps(docs):
     found = pack_documents(docs, read_spec("word_bpe_49k.json"), room=64).collect()
     sequences, pieces, texts = defaultdict(list), defaultdict(int), defaultdict(dict)
