@@ -94,14 +94,14 @@ def nearest_neighbours(
     every vector is indexed.
 
     Null, zero and non-finite vectors and null ids take no part.  Repeated rows
-    are candidates each.  With fewer than ``k`` candidates, all are returned; an
+    are candidates each, but one query.  With fewer than ``k`` candidates, all are returned; an
     empty table gives no rows.
     """
     spark = table.sparkSession
     ship_code(spark)
     vectors = usable_vectors(table, id_col, vector_col).where("vec_id is not null")
     vectors = saved(vectors.withColumn("vector", F.col("vector").cast("array<double>")), "vectors")
-    queries = vectors.where(is_query)
+    queries = vectors.where(is_query).distinct()
     blocks = max(1, -(-vectors.count() // BLOCK_VECTORS))
     query_blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).collect()

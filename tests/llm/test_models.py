@@ -75,6 +75,8 @@ def test_neighbours(spark):
         assert np.allclose([r.score for r in own], apart[[r.vec_id for r in own]], rtol=1e-12)
         hits += len({r.vec_id for r in own} & set(np.argsort(apart)[:10].tolist()))
     assert hits >= 0.9 * 150
+    twice = nearest_neighbours(table.union(table.where("vec_id = 0")), "vec_id = 0").collect()
+    assert len(twice) == len({r.vec_id for r in twice}) == 10
     few = nearest_neighbours(table.where("vec_id < 4 or vec_id >= 2000"), "vec_id = 0")
     assert [r.vec_id for r in few.collect()].count(0) == 0 and few.count() == 3
     assert nearest_neighbours(table.where("vec_id < 0"), "true").count() == 0
