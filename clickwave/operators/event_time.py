@@ -136,13 +136,3 @@ def event_time_buffer(url_counts: DataFrame, offset: str = "1 millisecond") -> D
         F.array_sort(F.collect_list(F.struct("url", "views"))).alias("entries")
     )
     return grouped.select("window_end", (F.col("window_end") + _interval(offset)).alias("release_at"), "entries")
-
-
-def follow_up_timers(clicks: DataFrame, delay: str = "10 seconds") -> DataFrame:
-    """Per click, the user and the time it was processed; plus one timer row per
-    user and due time, ``delay`` later.  Timers of one user due at the same time
-    fire once.  Columns: ``user_name, kind, at``.
-    """
-    seen = clicks.select("user_name", F.lit("click").alias("kind"), F.current_timestamp().alias("at"))
-    timers = seen.select("user_name", F.lit("timer").alias("kind"), (F.col("at") + _interval(delay)).alias("at")).distinct()
-    return seen.unionByName(timers)

@@ -7,12 +7,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwave.operators import event_time, udfs, windows
+from clickwave.operators import udfs, windows
 from clickwave.operators.transforms import COLOUR_COPIES
 from clickwave.plans.clicks import web_clicks
 from clickwave.plans.people import _people
-from clickwave.session import use_utc
+from clickwave.session import new_run_dir, use_utc
 from clickwave.sources.tables import read_table
+from clickwave.streaming import jobs
 
 
 def age_band_of(ages: pd.Series) -> pd.Series:
@@ -131,5 +132,15 @@ def udf_window_process(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def click_follow_up_timers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per click, the user and the processing time, and a timer 10 s later per user and due time."""
-    return event_time.follow_up_timers(web_clicks(spark, data_dir))
+    """Per click, the user and the processing time, and a timer 10 s later per user and due time.
+
+    The clicks are read as a stream, whose timers fire while this waits.
+    """
+    clicks = web_clicks(spark, data_dir)
+    if clicks.isEmpty():  # no timer would end the wait
+        return spark.createDataFrame([], "user_name string, kind string, at timestamp")
+    feed, out, checkpoint = (new_run_dir(spark, f"follow-up-{name}") for name in ("clicks", "out", "checkpoint"))
+    clicks.write.parquet(feed)
+    query = jobs.start_follow_up_timers(spark, feed, out, checkpoint)
+    jobs.run_timers_until_fired(spark, query, out)
+    return spark.read.parquet(out).select("user_name", "kind", F.timestamp_millis("at_ms").alias("at"))

@@ -178,3 +178,5 @@ def test_follow_up_timers_table_form(spark, data_dir):
     seen = {(r["user_name"], r["at"]) for r in clicks}
     assert len(timers) == len({(u, t) for u, t in ((r["user_name"], r["at"]) for r in timers)})
     assert all((r["user_name"], r["at"] - dt.timedelta(seconds=10)) in seen for r in timers)
+    # They have fired: none is still due.
+    assert timers and out.where("at > current_timestamp()").count() == 0
