@@ -28,8 +28,8 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = list(PATTERNS)
-#: A word of six characters or more with a digit: what an unseen identifier may look like.
-IDENTIFIER = r"(?<![0-9A-Za-z._@-])(?=[A-Za-z._@-]*+[0-9])[0-9A-Za-z._@-]{6,}+"
+#: A word of six characters or more with a digit or an @: what an unseen identifier may look like.
+IDENTIFIER = r"(?<![0-9A-Za-z._@-])(?=[A-Za-z._-]*+[0-9@])[0-9A-Za-z._@-]{6,}+"
 
 FOUND = "array<struct<kind:int,start:int,end:int,value:string,context:string>>"
 
@@ -98,11 +98,13 @@ def _trusted_contexts(
     ``finds`` holds ``kind, value, context`` of seeds and, with a null kind, of
     other identifiers.  A context's confidence is the score of all values seen in
     it over how often it occurs before any word; a value's score is 1 for seeds,
-    else the confidence of its best context.
+    else the confidence of its best context.  A context needs ``support``
+    different values of high score, so what one round finds can carry contexts
+    that hold no seeds in the next.
     """
     graph = finds.where("context != ''").groupBy("context", "value", "kind").count()
-    known = graph.where("kind is not null").groupBy("context").agg(F.countDistinct("value").alias("seeds"))
-    graph = saved(graph.join(known.where(F.col("seeds") >= support), "context"), "contexts")
+    held = graph.groupBy("context").agg(F.countDistinct("value").alias("values"))
+    graph = saved(graph.join(held.where(F.col("values") >= support), "context"), "contexts")
 
     words = F.split(F.lower("text"), r"\s+")
     pairs = F.zip_with(
@@ -117,22 +119,26 @@ def _trusted_contexts(
     )
     graph = saved(graph.join(often, "context"), "contexts")
 
-    kinds = graph.where("kind is not null").select("context", F.col("kind").alias("as_kind")).distinct()
-    edges = graph.join(kinds, "context")
-    score = F.when(F.col("kind") == F.col("as_kind"), 1.0).when(F.col("kind").isNull(), F.col("score"))
-    values = edges.select("value", "as_kind").distinct().withColumn("score", F.lit(0.0))
+    seeds = graph.where("kind is not null").select(
+        "context", "occurs", "value", "count", F.col("kind").alias("as_kind"), F.lit(1.0).alias("score")
+    )
+    others = graph.where("kind is null").select("context", "occurs", "value", "count")
+    scored = seeds
     for _ in range(rounds):
+        sure = F.when(F.col("score") >= confidence, F.col("value"))
         contexts = (
-            edges.join(values, ["value", "as_kind"])
-            .groupBy("context", "as_kind")
-            .agg(F.least(F.lit(1.0), F.sum(F.coalesce(score, F.lit(0.0)) * F.col("count")) / F.max("occurs")).alias("trust"))
+            scored.groupBy("context", "as_kind")
+            .agg(
+                F.least(F.lit(1.0), F.sum(F.col("score") * F.col("count")) / F.max("occurs")).alias("trust"),
+                F.countDistinct(sure).alias("support"),
+            )
+            .where(F.col("support") >= support)
         )
         contexts = saved(contexts, "contexts")
         values = (
-            edges.join(contexts, ["context", "as_kind"])
-            .groupBy("value", "as_kind")
-            .agg(F.max("trust").alias("score"))
+            others.join(contexts, "context").groupBy("value", "as_kind").agg(F.max("trust").alias("score"))
         )
+        scored = seeds.unionByName(others.join(values, "value"))
     return contexts.where(F.col("trust") >= confidence).select("context", F.col("as_kind").alias("kind"))
 
 
@@ -149,7 +155,8 @@ def with_personal_data(
     code points, end exclusive, ``value`` and ``context``, sorted by kind and
     start.  ``__base`` holds the valid matches of the patterns, ``__learnt`` what
     stands in a trusted context and overlaps none of them.  A context is trusted
-    if ``support`` different seeds stand in it and its confidence is reached.
+    if ``support`` different seeds, or values learnt from other trusted contexts,
+    stand in it and its confidence is reached.
 
     Null and empty texts hold nothing.  Rows are neither merged nor dropped, also
     when they repeat.

@@ -46,3 +46,14 @@ def test_contexts_find_unseen_identifiers_and_leave_others_alone(spark):
     clean = {r.doc_id: r.text for r in redact(table).collect()}
     assert clean[0] == clean[20] == "Write to member [email] today"
     assert clean[21] == texts[21]
+
+
+def test_learnt_identifiers_lead_to_further_contexts(spark):
+    """Accounts learnt next to e-mail addresses make known a context without any address."""
+    texts = [f"Write to member name{i}@mail.example today" for i in range(60)]
+    texts += [f"{start} user.{i}.doe today" for i in range(6) for start in ("Write to member", "Seen by account")]
+    texts += ["Write to member root@intranet today", "Seen by account other.77.doe today"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    clean = {r.doc_id: r.text for r in redact(table).collect()}
+    assert clean[72] == "Write to member [email] today"
+    assert clean[73] == "Seen by account [email] today"
