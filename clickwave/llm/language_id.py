@@ -169,7 +169,12 @@ def identify_languages(
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """``docs`` without those in no language: null texts and texts without a letter."""
+    """``docs`` without those in no language: null texts and texts without a letter.
+
+    A model without labels can't name a language, but such texts are found all the same.
+    """
+    if not model.labels:
+        return docs.where(F.col(f"`{text_col}`").rlike(r"\p{L}"))
     ship_code(docs.sparkSession)
     found = docs.withColumn("__found", language_of(model, F.col(f"`{text_col}`")))
     return found.where(F.col("__found.lang_pred") != UNKNOWN).select([F.col(f"`{c}`") for c in docs.columns])

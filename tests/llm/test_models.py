@@ -5,10 +5,12 @@ import random
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from clickwave.llm.language_id import identify_languages, train_language_model
 from clickwave.llm.language_model import score_documents
 from clickwave.llm.neighbours import nearest_neighbours
+from corpus_pipeline import identify_language
 
 # Made-up syllables of two invented languages.
 SOUNDS = {"aa": ["ka", "to", "mi", "ru"], "bb": ["sch", "ung", "lich", "ber"]}
@@ -31,6 +33,13 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in identify_languages(odd, untrained).collect()} == {"und"}
 
 
+def test_unlabelled_documents_are_kept(spark):
+    rows = [(1, "ka to"), (2, None), (3, " 12 %"), (4, "漢字")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("lang", F.lit(None).cast("string"))
+    kept = identify_language(spark, table, "")
+    assert kept.columns == table.columns and sorted(r.doc_id for r in kept.collect()) == [1, 4]
+
+
 def test_likelihoods(spark):
     rng = random.Random(2)
     texts = [sentence(["aa", "bb"][i % 2], 60, rng).title() for i in range(300)] + ["", None, "unseen words"]
