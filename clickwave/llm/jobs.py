@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwave.llm.byte_bpe import decode_ids, encode_texts
+from clickwave.llm.divergence import source_divergence
 from clickwave.llm.exact_dedup import duplicate_groups
+from clickwave.llm.jaccard_join import similar_documents
 from clickwave.llm.language_id import identify_languages, train_language_model
 from clickwave.llm.language_model import score_documents
 from clickwave.llm.neighbours import nearest_neighbours
@@ -15,6 +17,7 @@ from clickwave.llm.personal_data import KINDS, span_list, with_personal_data
 from clickwave.llm.simhash import near_duplicates
 from clickwave.llm.simple8b import read_token_files, write_token_files
 from clickwave.llm.tokens import read_spec
+from clickwave.llm.vector_codes import compress_vectors
 from clickwave.session import new_run_dir
 from clickwave.sources.tables import read_table
 
@@ -92,3 +95,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     found = identify_languages(docs, train_language_model(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def divergence_of_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and each one's typical terms."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as a code of eight bytes, with its error and that of its label."""
+    return compress_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of documents that share four fifths of their word 5-grams."""
+    return similar_documents(read_table(spark, data_dir, "documents"))
