@@ -152,8 +152,8 @@ def index_entries(sets: DataFrame, often: np.ndarray, percent: int) -> DataFrame
 def led_entries(entries: DataFrame, percent: int) -> DataFrame:
     """Entries of n-grams that several sets have, each with a ``leader`` from its list to compare with.
 
-    The leader is the smallest set of the list that isn't too small to be similar.
-    A leader itself is compared with the set before it.
+    A list is cut into runs of sets whose sizes allow them to be similar.  The set of
+    middle size leads its run; it is itself compared with the set before it.
     """
     ship_code(entries.sparkSession)
 
@@ -162,11 +162,12 @@ def led_entries(entries: DataFrame, percent: int) -> DataFrame:
             key, gram, node, n, place = (table[c].to_numpy() for c in ("list", "gram", "node", "n", "place"))
             starts = np.r_[True, key[1:] != key[:-1]]
             at = np.arange(len(key))
-            leader = np.maximum.accumulate(np.where(starts, at, 0))
+            first = np.maximum.accumulate(np.where(starts, at, 0))  # of the run
             rows = at
-            while len(rows := rows[100 * n[leader[rows]].astype(np.int64) < percent * n[rows].astype(np.int64)]):
-                new = np.r_[True, leader[rows[1:]] != leader[rows[:-1]]]
-                leader[rows] = np.maximum.accumulate(np.where(new, rows, 0))
+            while len(rows := rows[100 * n[first[rows]].astype(np.int64) < percent * n[rows].astype(np.int64)]):
+                new = np.r_[True, first[rows[1:]] != first[rows[:-1]]]
+                first[rows] = np.maximum.accumulate(np.where(new, rows, 0))
+            leader = first + np.bincount(first, minlength=len(at))[first] // 2
             leader = np.where((leader == at) & ~starts, at - 1, leader)
             kept = ~(starts & np.r_[starts[1:], True]) | (key != gram)
             yield record_batch(
@@ -206,9 +207,9 @@ def open_pairs(entries: DataFrame, percent: int) -> DataFrame:
         held = 0
 
         def pairs() -> pa.RecordBatch:
-            a, b, similar = map(np.concatenate, zip(*found))
+            pairs = np.unique(np.stack([np.concatenate(c) for c in zip(*found)]), axis=1)
             found.clear()
-            return record_batch(a=a, b=b, similar=similar)
+            return record_batch(a=pairs[0], b=pairs[1], similar=pairs[2] == 1)
 
         for table in whole_groups(batches, "cell"):
             cell, block, node, n, place, root, leader, leader_n, common = (
@@ -276,12 +277,11 @@ def similar_links(sets: DataFrame, percent: int) -> DataFrame:
     links = saved(similar(led), "similar")
 
     # Then what is left between the groups that this gives.
-    roots = component_of(links)
-    rooted = entries.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    lists = rooted.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("length"))
+    grouped = entries.join(component_of(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    lists = grouped.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("length"))
     lists = lists.where("low != high").select("gram", F.expr(f"(length - 1) div {LIST_BLOCK} + 1").alias("blocks"))
     common = F.when(F.col("node") == F.col("leader"), F.col("n")).otherwise(F.coalesce("common", F.lit(-1)))
-    mixed = rooted.join(lists, "gram").select("*", *pair).join(led, ["a", "b"], "left").withColumn("common", common)
+    mixed = grouped.join(lists, "gram").select("*", *pair).join(led, ["a", "b"], "left").withColumn("common", common)
     mixed = mixed.withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
     mixed = mixed.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
     cell = F.xxhash64("gram", F.least("block", "other"), F.greatest("block", "other")).alias("cell")
