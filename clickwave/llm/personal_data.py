@@ -51,9 +51,8 @@ def _valid(kind: str) -> Callable[[Column], Column]:
 
 def _context(before: Column) -> Column:
     """The last two words of the text before a find, in lower case; empty if there are fewer."""
-    last = F.lower(F.right(before, F.lit(80)))
-    words = F.regexp_extract(last, r"(?:^|\s)(\S+\s+\S+)\s+$", 1)
-    return F.regexp_replace(words, r"\s+", " ")
+    words = F.regexp_extract(before, r"(?<!\S)(\S++\s++\S++)\s++$", 1)
+    return F.regexp_replace(F.lower(words), r"\s+", " ")
 
 
 def _finds(text: Column, kind: int, pattern: str) -> Column:
@@ -106,40 +105,38 @@ def _trusted_contexts(
     held = graph.groupBy("context").agg(F.countDistinct("value").alias("values"))
     graph = saved(graph.join(held.where(F.col("values") >= support), "context"), "contexts")
 
-    words = F.split(F.lower("text"), r"\s+")
-    pairs = F.zip_with(
-        words, F.slice(words, F.lit(2), F.greatest(F.size(words) - 1, F.lit(0))), lambda a, b: F.concat(a, F.lit(" "), b)
-    )
-    wanted = graph.select("context").distinct()
-    often = (
-        texts.select(F.explode(pairs).alias("context"))
-        .join(wanted, "context", "left_semi")
-        .groupBy("context")
-        .agg(F.count("*").alias("occurs"))
-    )
-    graph = saved(graph.join(often, "context"), "contexts")
-
     seeds = graph.where("kind is not null").select(
-        "context", "occurs", "value", "count", F.col("kind").alias("as_kind"), F.lit(1.0).alias("score")
+        "context", "value", "count", F.col("kind").alias("as_kind"), F.lit(1.0).alias("score")
     )
-    others = graph.where("kind is null").select("context", "occurs", "value", "count")
+    others = graph.where("kind is null").select("context", "value", "count")
+    trusted = graph.sparkSession.createDataFrame([], "context string, as_kind int, trust double")
+    counted = trusted.select("context", F.lit(0).cast("long").alias("occurs"))
     scored = seeds
     for _ in range(rounds):
-        sure = F.when(F.col("score") >= confidence, F.col("value"))
-        contexts = (
-            scored.groupBy("context", "as_kind")
-            .agg(
-                F.least(F.lit(1.0), F.sum(F.col("score") * F.col("count")) / F.max("occurs")).alias("trust"),
-                F.countDistinct(sure).alias("support"),
-            )
-            .where(F.col("support") >= support)
-        )
-        contexts = saved(contexts, "contexts")
-        values = (
-            others.join(contexts, "context").groupBy("value", "as_kind").agg(F.max("trust").alias("score"))
-        )
-        scored = seeds.unionByName(others.join(values, "value"))
-    return contexts.where(F.col("trust") >= confidence).select("context", F.col("as_kind").alias("kind"))
+        # Only a context with enough values of high score can be trusted; no other one is counted.
+        sure = scored.where(F.col("score") >= confidence).groupBy("context", "as_kind")
+        sure = saved(sure.agg(F.countDistinct("value").alias("support")).where(F.col("support") >= support), "contexts")
+        new = saved(sure.select("context").distinct().join(counted, "context", "left_anti"), "contexts")
+        if not new.isEmpty():
+            counted = saved(counted.unionByName(_occurrences(texts, new)), "contexts")
+        trust = F.least(F.lit(1.0), F.sum(F.col("score") * F.col("count")) / F.max("occurs")).alias("trust")
+        supported = scored.join(sure, ["context", "as_kind"]).join(counted, "context")
+        trusted = saved(supported.groupBy("context", "as_kind").agg(trust), "contexts")
+        if trusted.isEmpty():
+            break
+        values = others.join(trusted, "context").groupBy("value", "as_kind").agg(F.max("trust").alias("score"))
+        scored = seeds.unionByName(others.join(values, "value").select(seeds.columns))
+    return trusted.where(F.col("trust") >= confidence).select("context", F.col("as_kind").alias("kind"))
+
+
+def _occurrences(texts: DataFrame, contexts: DataFrame) -> DataFrame:
+    """``context, occurs``: how often each of the contexts stands in all texts."""
+    words = F.split(F.lower("text"), r"\s+")
+    pairs = F.zip_with(
+        words, F.slice(words, F.lit(2), F.greatest(F.size(words) - 1, F.lit(0))), lambda a, b: F.concat(a, F.lit(" "), b)
+    )
+    found = texts.select(F.explode(pairs).alias("context")).join(contexts, "context", "left_semi")
+    return found.groupBy("context").agg(F.count("*").alias("occurs"))
 
 
 def with_personal_data(
