@@ -17,7 +17,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Pieces remembered by a worker process, about 200 bytes each.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 #: Characters of text whose new pieces are encoded in one call.
 TOGETHER = 30_000
 
