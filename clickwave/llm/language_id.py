@@ -7,11 +7,11 @@ It is trained on a bounded sample of labelled texts, everything is labelled.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,10 +27,12 @@ LANES = 2048
 #: Labelled texts a language that the network is trained on, one window of each.
 SAMPLE = 1000
 EPOCHS = 8
+#: Tasks that a label's texts are first chosen in.
+SLOTS = 64
 PAD = 256
 
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 @dataclass
@@ -113,12 +115,15 @@ def train_language_model(
     text, label = F.col(f"`{text_col}`"), F.col(f"`{label_col}`")
     chance = F.xxhash64(text, F.lit(7))
     start = F.pmod(chance, F.greatest(F.lit(1), F.char_length(text) - WINDOW)) + 1
-    # Spark keeps the first rows of each label in each task before it shuffles them.
-    first = F.row_number().over(Window.partitionBy("label").orderBy("chance"))
+    # First in many tasks a label, then among the texts chosen there.
+    first = lambda *keys: F.row_number().over(Window.partitionBy(*keys).orderBy("chance"))
+    slot = F.pmod("chance", F.lit(SLOTS))
     rows = (
         labelled.where(label.isNotNull() & text.rlike(r"\p{L}"))
         .select(label.alias("label"), chance.alias("chance"), F.substring(text, start, F.lit(WINDOW)).alias("text"))
-        .withColumn("nth", first)
+        .withColumn("nth", first("label", slot))
+        .where(F.col("nth") <= sample)
+        .withColumn("nth", first("label"))
         .where(F.col("nth") <= sample)
         .collect()
     )

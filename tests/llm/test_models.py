@@ -27,8 +27,8 @@ def test_languages_of_held_out_texts(spark):
     model = train_language_model(table.where("doc_id < 200"), epochs=60)
     found = {r.doc_id: r for r in identify_languages(table.where("doc_id >= 200"), model).collect()}
     assert sum(found[i].lang_pred == lang for i, _, lang in rows[200:]) >= 190
-    odd = spark.createDataFrame([(1, None), (2, " 12 %"), (3, "ka" * 50_000)], "doc_id bigint, text string")
-    assert [r.lang_pred for r in identify_languages(odd, model).orderBy("doc_id").collect()] == ["und", "und", "aa"]
+    odd = spark.createDataFrame([(1, None), (2, " 12 %"), (3, "ka" * 50_000), (4, "\u00bd \u00b2 \u2460")], "doc_id bigint, text string")
+    assert [r.lang_pred for r in identify_languages(odd, model).orderBy("doc_id").collect()] == ["und", "und", "aa", "und"]
     untrained = train_language_model(table.where("doc_id < 0"))
     assert {r.lang_pred for r in identify_languages(odd, untrained).collect()} == {"und"}
 
