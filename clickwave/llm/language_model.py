@@ -42,7 +42,7 @@ WARM_UP = 1_500
 #: Documents run side by side, steps between weight updates, and words laid out at once.
 LANES = 256
 STEPS = 32
-LAID_OUT = 500_000
+LAID_OUT = 1_500_000
 #: Words a task counts before it passes the counts on.
 COUNTED = 400_000
 
