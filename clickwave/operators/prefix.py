@@ -4,7 +4,8 @@ A window ordered by arrival with no partition sends every row to one task, and
 one hot key (a crawler, a common word) can hold a third of all rows.  Instead,
 rows are cut into contiguous arrival buckets:
 
-1. ``bucket = order div width``, so a bucket holds at most ``width`` orders;
+1. cut points taken from the rows themselves divide the order into buckets of
+   about equally many rows, wherever the rows lie;
 2. a running aggregate inside each ``(key, bucket)``, partitioned by both;
 3. each bucket's total, from a plain aggregate;
 4. a running aggregate over the much smaller table of bucket totals,
@@ -12,13 +13,15 @@ rows are cut into contiguous arrival buckets:
 5. join the carry back on ``(key, bucket)`` and combine it with the running
    value inside the bucket.
 
-No task sees more than one bucket of one key.  The aggregate must
-be associative (sum, min, max, count, list concatenation).
+No task sees more than one bucket of one key.  Where a key can have very many
+buckets, their totals are summed the same way, in groups of buckets.  The
+aggregate must be associative (sum, min, max).
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,18 +31,45 @@ BUCKET = "_bucket"
 KEY = "_key"
 
 #: Target rows per arrival bucket.  The bucket table then has about
-#: ``rows / ROWS_PER_BUCKET`` rows, small enough for an unpartitioned window.
+#: ``rows / ROWS_PER_BUCKET`` rows for each key.
 ROWS_PER_BUCKET = 1 << 20
+#: Quantiles that cut points are taken from.  More buckets come from equal parts between them.
+QUANTILES = 1024
+
+
+def place_among(value: Column, cuts: Sequence, data_type: str) -> Column:
+    """How many of the sorted ``cuts`` are no greater than ``value``, by binary search; 0 for null."""
+    if not cuts:
+        return F.lit(0)
+    sorted_cuts = F.lit(list(cuts)).cast(f"array<{data_type}>")
+    steps = [1 << i for i in reversed(range(len(cuts).bit_length()))]
+    found = lambda at, step: F.get(sorted_cuts, at + step - 1) <= value
+    return F.aggregate(F.lit(steps), F.lit(0), lambda at, step: F.when(found(at, step), at + step).otherwise(at))
+
 
 @dataclass(frozen=True)
 class Buckets:
-    """Arrival buckets of width ``width`` over an integer order column."""
+    """Arrival buckets over an integer order column, numbered along it.
+
+    ``cuts`` are the least orders of all buckets but the first, sorted.  With
+    ``parts``, each stretch between two of them is divided into so many equal parts.
+    """
 
     order_col: str
-    width: int
+    cuts: tuple[int, ...] = ()
+    parts: int = 1
 
     def column(self) -> Column:
-        return F.expr(f"`{self.order_col}` div {self.width}").alias(BUCKET)
+        order = F.col(self.order_col)
+        at = place_among(order, self.cuts, "bigint")
+        if self.parts == 1 or len(self.cuts) < 2:
+            return at.alias(BUCKET)
+        widths = [max(1, math.ceil((b - a) / self.parts)) for a, b in zip(self.cuts, self.cuts[1:])]
+        array = lambda values: F.lit(list(values)).cast("array<bigint>")
+        # What lies before the first cut or after the last isn't divided.
+        within = F.floor((order - F.get(array(self.cuts), at - 1)) / F.get(array(widths), at - 1))
+        within = F.coalesce(F.least(within, F.lit(self.parts - 1)), F.lit(0))
+        return (at * self.parts + within).alias(BUCKET)
 
 
 def plan_buckets(
@@ -48,24 +78,33 @@ def plan_buckets(
     rows_per_bucket: int = ROWS_PER_BUCKET,
     min_buckets: int | None = None,
 ) -> Buckets:
-    """Choose a bucket width from where the rows lie and how many there are.
+    """Choose buckets of about equally many rows from quantiles of the order column.
 
-    The width comes from the middle nine tenths of the rows, so a stray order
-    value far from the others adds a bucket of its own and doesn't widen the
-    rest.  One small aggregate (quantiles and count) runs here.  At least
+    One small aggregate (quantiles and count) runs here.  Gaps, stray values and
+    second ranges of ids change nothing: cut points lie where the rows are.  At least
     ``min_buckets`` buckets (default: four per core) keep small inputs parallel;
     large inputs get about ``rows_per_bucket`` rows per bucket.
     """
+    shares = [i / QUANTILES for i in range(QUANTILES + 1)]
     stats = df.agg(
-        F.percentile_approx(order_col, [0.05, 0.95]).alias("middle"), F.count(order_col).alias("n")
+        F.percentile_approx(order_col, shares, 10 * QUANTILES).alias("quantiles"), F.count(order_col).alias("n")
     ).first()
     if stats is None or stats["n"] == 0:
-        return Buckets(order_col, 1)
+        return Buckets(order_col)
     if min_buckets is None:
         min_buckets = 4 * df.sparkSession.sparkContext.defaultParallelism
-    low, high = map(int, stats["middle"])
-    buckets = max(min_buckets, math.ceil(int(stats["n"]) / rows_per_bucket), 1)
-    return Buckets(order_col, max(1, math.ceil((high - low + 1) / (0.9 * buckets))))
+    buckets = max(min_buckets, math.ceil(stats["n"] / rows_per_bucket), 1)
+    if buckets <= QUANTILES:
+        cuts = {int(stats["quantiles"][round(i * QUANTILES / buckets)]) for i in range(1, buckets)}
+        return Buckets(order_col, tuple(sorted(cuts)))
+    return Buckets(order_col, tuple(sorted(map(int, set(stats["quantiles"])))), math.ceil(buckets / QUANTILES))
+
+
+def sample_cuts(df: DataFrame, column: str, most: int = QUANTILES - 1) -> list:
+    """Sorted cut points for a column of any type: up to ``most`` of its different values, chosen by hash."""
+    values = df.select(column).where(F.col(column).isNotNull()).distinct()
+    chosen = values.orderBy(F.xxhash64(column), column).limit(most).collect()
+    return sorted((r[0] for r in chosen), key=lambda v: v.encode() if isinstance(v, str) else v)
 
 
 def key_struct(keys: list[str] | tuple[str, ...]) -> Column:
@@ -85,8 +124,7 @@ def running(
     order: list[str] | tuple[str, ...] = ("seq",),
     bucket: Column | None = None,
     inclusive: bool = True,
-    carry_agg=None,
-    carry_finish=None,
+    groups_of_buckets: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Add ``out`` = running ``agg(value)`` per ``keys`` in ``order``.
 
@@ -95,9 +133,8 @@ def running(
     (``F.max``, ``F.sum``, ...); ``combine(carry, inner)`` merges the carry of
     earlier buckets with the running value inside the bucket and must treat a
     null carry as "nothing before".  With ``inclusive=False`` the current row
-    is left out.  ``carry_agg`` folds per-bucket values (default ``agg``) and ``carry_finish`` post-processes the folded carry,
-    for aggregates such as ``collect_list`` whose partial results need a
-    different fold.
+    is left out.  ``groups_of_buckets`` maps a bucket to the number of a group of
+    neighbouring buckets, for keys that occur in very many.
     """
     if bucket is None:
         bucket = plan_buckets(df, order[0]).column()
@@ -113,18 +150,28 @@ def running(
     # A plain aggregate gives the buckets' totals: it is combined before its
     # shuffle and sorts nothing.
     per_bucket = keyed.groupBy(KEY, BUCKET).agg(agg(value).alias("_bv"))
-    w_carry = Window.orderBy(BUCKET) if not keys else Window.partitionBy(KEY).orderBy(BUCKET)
-    w_carry = w_carry.rowsBetween(Window.unboundedPreceding, -1)
-    folded = (carry_agg or agg)(F.col("_bv")).over(w_carry)
-    if carry_finish is not None:
-        folded = carry_finish(folded)
-    carry = per_bucket.select(KEY, BUCKET, folded.alias("_carry"))
+    carry = _carries(per_bucket, [KEY] if keys else [], agg, combine, groups_of_buckets)
     joined = inner.join(carry, [KEY, BUCKET], "left")
     return joined.withColumn(out, combine(F.col("_carry"), F.col("_inner"))).drop(
         KEY, BUCKET, "_inner", "_incl", "_carry"
     )
 
 
+def _carries(
+    totals: DataFrame, by: list[str], agg, combine, groups_of_buckets: Callable[[Column], Column] | None = None
+) -> DataFrame:
+    """``_carry``: for each key and bucket, the aggregate of the key's totals ``_bv`` in earlier buckets."""
+    earlier = lambda *keys: Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    if groups_of_buckets is None:
+        return totals.select(KEY, BUCKET, agg(F.col("_bv")).over(earlier(*by)).alias("_carry"))
+    grouped = totals.withColumn("_group", groups_of_buckets(F.col(BUCKET)))
+    inside = grouped.select(KEY, BUCKET, "_group", agg(F.col("_bv")).over(earlier(*by, "_group")).alias("_inside"))
+    of_groups = grouped.groupBy(KEY, F.col("_group").alias(BUCKET)).agg(agg(F.col("_bv")).alias("_bv"))
+    before = _carries(of_groups, by, agg, combine).withColumnRenamed(BUCKET, "_group")
+    both = inside.join(before, [KEY, "_group"])
+    return both.select(KEY, BUCKET, combine(F.col("_carry"), F.col("_inside")).alias("_carry"))
+
+
 def greatest_of(carry: Column, inner: Column) -> Column:
     return F.greatest(carry, inner)
 

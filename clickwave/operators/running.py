@@ -51,6 +51,14 @@ def running_click_leader(clicks: DataFrame, user_col: str = "user_name") -> tupl
     # scan's output would run the whole first scan just for its seq range.
     plan = prefix.plan_buckets(clicks.select("seq"), "seq")
     per_user = running_user_clicks(clicks, user_col, plan)
+    return leaders_so_far(per_user, user_col, plan), per_user
+
+
+def leaders_so_far(per_user: DataFrame, user_col: str = "user_name", plan: prefix.Buckets | None = None) -> DataFrame:
+    """The running leader, given every user's running click count as ``at_seq, user_name, clicks``.
+
+    The counts are read twice, so hand over a stored table where there is one.
+    """
     ranked = per_user.select(
         "at_seq",
         F.struct(F.col("clicks"), F.col("at_seq").alias("seq"), F.col(user_col).alias("user")).alias("s"),
@@ -61,14 +69,13 @@ def running_click_leader(clicks: DataFrame, user_col: str = "user_name") -> tupl
         F.max,
         prefix.greatest_of,
         "best",
-        bucket=plan.column(),
+        bucket=plan.column() if plan else None,
     )
-    leaders = best.select(
+    return best.select(
         F.col("seq").alias("at_seq"),
         F.col("best.user").alias("leader"),
         F.col("best.clicks").alias("clicks"),
     )
-    return leaders, per_user
 
 
 def _record(clicks: DataFrame) -> DataFrame:
@@ -148,11 +155,12 @@ def running_word_count(lines: DataFrame) -> DataFrame:
     """Running count of each word in ``(file_name, line_no, pos)`` order.
 
     One row per token: ``file_name, line_no, pos, word, running_count``.
-    Buckets are runs of lines within a file, so a common word is spread over
-    many tasks.
+    Buckets are runs of lines within a file, and runs of files are groups of
+    buckets, so a common word is spread over many tasks, and so are its totals.
     """
     tokens = tokenize_words(lines).select("file_name", "line_no", "pos", "word")
     bucket = F.struct(F.col("file_name"), F.expr(f"line_no div {LINES_PER_BUCKET}"))
+    files = prefix.sample_cuts(lines, "file_name")
     out = prefix.running(
         tokens,
         F.lit(1).cast("long"),
@@ -162,6 +170,7 @@ def running_word_count(lines: DataFrame) -> DataFrame:
         keys=["word"],
         order=("file_name", "line_no", "pos"),
         bucket=bucket,
+        groups_of_buckets=lambda b: prefix.place_among(b["file_name"], files, "string"),
     )
     return out.select("file_name", "line_no", "pos", "word", "running_count")
 

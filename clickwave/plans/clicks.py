@@ -232,10 +232,10 @@ def running_click_leader(spark: SparkSession, data_dir: str, side_output_dir: st
     The running per-user counts are delivered as a side output, to a folder of the
     run's own under the shared folder if none is given.
     """
-    leaders, per_user = running.running_click_leader(web_clicks(spark, data_dir))
+    per_user = running.running_user_clicks(web_clicks(spark, data_dir))
     side_output_dir = side_output_dir or new_run_dir(spark, "running-user-clicks")
     per_user.write.mode("errorifexists").parquet(side_output_dir)
-    return leaders
+    return running.leaders_so_far(spark.read.schema(per_user.schema).parquet(side_output_dir))
 
 
 RUNNING_CLICK_LEADER_SQL = """

@@ -1,6 +1,7 @@
 """Small hand-built inputs with known answers: ties, boundaries, nulls, empty input."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -200,6 +201,43 @@ def test_stray_orders_widen_no_bucket(spark):
     assert largest(usual.unionByName(stray)) <= 2 * largest(usual)
 
 
+def test_buckets_follow_the_rows(spark):
+    """Rows in two far ranges of ids, with gaps: no bucket holds twice its share, and order is kept."""
+    ids = spark.range(3000).union(spark.range(10**9, 10**9 + 54_000, 2))
+    df = ids.select(F.col("id").alias("seq"))
+    for buckets, per_bucket in ((32, 10**9), (1, 10)):  # the latter needs more buckets than there are quantiles
+        plan = prefix.plan_buckets(df, "seq", rows_per_bucket=per_bucket, min_buckets=buckets)
+        held = df.groupBy(plan.column()).agg(F.count("*").alias("n"), F.min("seq").alias("a"), F.max("seq").alias("b"))
+        held = held.orderBy(prefix.BUCKET).collect()
+        wanted = max(buckets, 30_000 // per_bucket)
+        assert max(r.n for r in held) <= 2 * 30_000 / wanted and len(held) >= 0.9 * wanted
+        assert all(x.b < y.a for x, y in zip(held, held[1:]))
+
+
+def test_totals_of_a_common_word_are_added_in_groups(spark):
+    """A word in thousands of files: no window holds all its totals, and counts run on over the files."""
+    lines = spark.range(3000).selectExpr("format_string('f%05d', id) file_name", "1L line_no", "'a b a' line")
+    counted = running.running_word_count(lines)
+    assert counted.where("word = 'a'").agg(F.max("running_count"), F.countDistinct("running_count")).first()[:] == (6000, 6000)
+    last = counted.where("file_name = 'f01234' and word = 'a'").orderBy("pos").collect()
+    assert [r.running_count for r in last] == [2469, 2470]
+    plan = counted._jdf.queryExecution().optimizedPlan().toString()
+    carried = re.findall(r"Window \[.*?_bv.*?\], \[(.*?)\]", plan)
+    assert any("_group" in keys for keys in carried)
+
+
+def test_unlimited_ranking_divides_windows(spark):
+    data = [(i, "u", f"p{i % 500}" if i % 500 else None, ms(i)) for i in range(2000)]
+    clicks = spark.createDataFrame(data, CLICK_SCHEMA)
+    found = ranking.window_url_ranking(clicks)
+    want = ranking.rank_in_windows(windows.sliding_url_counts(clicks), "url")
+    columns = ("window_start", "rank", "url", "views")
+    assert rows(found, *columns) == rows(want, *columns) and found.count() == 6 * 500
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    over_rows = [w for w in re.findall(r"Window \[(.*?)\], \[(.*?)\]", plan) if "_bv" not in w[0]]
+    assert over_rows and all("_bucket" in keys for _, keys in over_rows)
+
+
 def test_empty_input(spark):
     empty = spark.createDataFrame([], CLICK_SCHEMA)
     assert running.running_user_clicks(empty).count() == 0
@@ -211,8 +249,8 @@ def test_prefix_scan_independent_of_bucket_width(spark):
     data = [(i * 7 + (i % 3), f"u{i % 4}", "x", ms(i)) for i in range(300)]
     df = spark.createDataFrame(data, CLICK_SCHEMA)
     want = rows(running.running_user_clicks(df), "at_seq", "clicks")
-    for width in (1, 13, 10_000):
-        b = prefix.Buckets("seq", width)
+    for width in (7, 130, 10_000):
+        b = prefix.Buckets("seq", tuple(range(width, 2200, width)))
         got = prefix.running(df, F.lit(1).cast("long"), F.sum, prefix.sum_of, "clicks", keys=["user_name"], bucket=b.column())
         assert rows(got.withColumnRenamed("seq", "at_seq"), "at_seq", "clicks") == want
 

@@ -61,7 +61,7 @@ def test_last_running_rows_equal_final_forms(spark, rows):
 @given(rows=clicks_strategy, width=st.integers(min_value=1, max_value=50))
 def test_prev_max_independent_of_bucket_width(spark, rows, width):
     df, data = frame(spark, rows)
-    b = prefix.Buckets("seq", width)
+    b = prefix.Buckets("seq", tuple(range(width, 300, width)))
     got = prefix.running(df, F.col("ts"), F.max, prefix.greatest_of, "pm", inclusive=False, bucket=b.column())
     got = {r["seq"]: r["pm"] for r in got.collect()}
     best = None
