@@ -136,40 +136,58 @@ def running(
     is left out.  ``groups_of_buckets`` maps a bucket to the number of a group of
     neighbouring buckets, for keys that occur in very many.
     """
+    return running_together(df, {out: (value, agg, combine)}, keys, order, bucket, inclusive, groups_of_buckets)
+
+
+def running_together(
+    df: DataFrame,
+    aggregates: dict[str, tuple],
+    keys: list[str] | tuple[str, ...] = (),
+    order: list[str] | tuple[str, ...] = ("seq",),
+    bucket: Column | None = None,
+    inclusive: bool = True,
+    groups_of_buckets: Callable[[Column], Column] | None = None,
+) -> DataFrame:
+    """Add several running aggregates in one scan: ``{name: (value, agg, combine)}``, as in :func:`running`."""
     if bucket is None:
         bucket = plan_buckets(df, order[0]).column()
     keyed = df.select("*", key_struct(list(keys)), bucket.alias(BUCKET))
-    ordered = Window.partitionBy(KEY, BUCKET).orderBy(*order)
-    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inner = keyed.withColumn("_incl", agg(value).over(upto))
-    if inclusive:
-        inner = inner.withColumn("_inner", F.col("_incl"))
-    else:
-        inner = inner.withColumn("_inner", agg(value).over(ordered.rowsBetween(Window.unboundedPreceding, -1)))
+    last = Window.currentRow if inclusive else -1
+    upto = Window.partitionBy(KEY, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
+    parts = list(enumerate(aggregates.values()))
+    inner = keyed.select("*", *[agg(value).over(upto).alias(f"_inner{i}") for i, (value, agg, _) in parts])
 
     # A plain aggregate gives the buckets' totals: it is combined before its
     # shuffle and sorts nothing.
-    per_bucket = keyed.groupBy(KEY, BUCKET).agg(agg(value).alias("_bv"))
-    carry = _carries(per_bucket, [KEY] if keys else [], agg, combine, groups_of_buckets)
+    totals = keyed.groupBy(KEY, BUCKET).agg(*[agg(value).alias(f"_bv{i}") for i, (value, agg, _) in parts])
+    rules = [(agg, combine) for _, agg, combine in aggregates.values()]
+    carry = _carries(totals, [KEY] if keys else [], rules, groups_of_buckets)
     joined = inner.join(carry, [KEY, BUCKET], "left")
-    return joined.withColumn(out, combine(F.col("_carry"), F.col("_inner"))).drop(
-        KEY, BUCKET, "_inner", "_incl", "_carry"
-    )
+    found = [combine(F.col(f"_carry{i}"), F.col(f"_inner{i}")) for i, (_, _, combine) in parts]
+    return joined.select(*df.columns, *[value.alias(name) for name, value in zip(aggregates, found)])
 
 
 def _carries(
-    totals: DataFrame, by: list[str], agg, combine, groups_of_buckets: Callable[[Column], Column] | None = None
+    totals: DataFrame,
+    by: list[str],
+    rules: list[tuple],
+    groups_of_buckets: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
-    """``_carry``: for each key and bucket, the aggregate of the key's totals ``_bv`` in earlier buckets."""
-    earlier = lambda *keys: Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    """For each key and bucket, the aggregates ``_carry0, ...`` of the key's totals ``_bv0, ...`` in earlier buckets."""
+
+    def earlier(name: str, *keys: str) -> list[Column]:
+        window = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+        return [agg(F.col(f"_bv{i}")).over(window).alias(f"{name}{i}") for i, (agg, _) in enumerate(rules)]
+
     if groups_of_buckets is None:
-        return totals.select(KEY, BUCKET, agg(F.col("_bv")).over(earlier(*by)).alias("_carry"))
+        return totals.select(KEY, BUCKET, *earlier("_carry", *by))
     grouped = totals.withColumn("_group", groups_of_buckets(F.col(BUCKET)))
-    inside = grouped.select(KEY, BUCKET, "_group", agg(F.col("_bv")).over(earlier(*by, "_group")).alias("_inside"))
-    of_groups = grouped.groupBy(KEY, F.col("_group").alias(BUCKET)).agg(agg(F.col("_bv")).alias("_bv"))
-    before = _carries(of_groups, by, agg, combine).withColumnRenamed(BUCKET, "_group")
-    both = inside.join(before, [KEY, "_group"])
-    return both.select(KEY, BUCKET, combine(F.col("_carry"), F.col("_inside")).alias("_carry"))
+    inside = grouped.select(KEY, BUCKET, "_group", *earlier("_inside", *by, "_group"))
+    sums = [agg(F.col(f"_bv{i}")).alias(f"_bv{i}") for i, (agg, _) in enumerate(rules)]
+    of_groups = grouped.groupBy(KEY, F.col("_group").alias(BUCKET)).agg(*sums)
+    before = _carries(of_groups, by, rules).withColumnRenamed(BUCKET, "_group")
+    both = [combine(F.col(f"_carry{i}"), F.col(f"_inside{i}")).alias(f"_carry{i}") for i, (_, combine) in enumerate(rules)]
+    return inside.join(before, [KEY, "_group"]).select(KEY, BUCKET, *both)
 
 
 def greatest_of(carry: Column, inner: Column) -> Column:

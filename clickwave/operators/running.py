@@ -175,6 +175,53 @@ def running_word_count(lines: DataFrame) -> DataFrame:
     return out.select("file_name", "line_no", "pos", "word", "running_count")
 
 
+CLICK = ("seq", "user_name", "url", "ts")
+
+
+def click_journal(rows: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """With every click, the leading user and the first, earliest and latest click so far.
+
+    ``rows`` are clicks with ``user_clicks, user_urls, new_url``, their users' totals so
+    far.  ``before`` is the last row of the journal that they continue, if any.
+    Columns: ``at_seq, user_name, user_clicks, user_urls, new_url, leader,
+    leader_clicks, first_click, earliest_click, latest_click``.
+    """
+    whole = {name: F.when(F.col("ts").isNotNull(), F.struct(*CLICK)) for name in ("first", "earliest", "latest")}
+    own = rows.select(
+        F.col("seq").alias("at_seq"), "user_name", "user_clicks", "user_urls", "new_url",
+        F.struct(F.col("user_clicks").alias("clicks"), "seq", F.col("user_name").alias("user")).alias("lead"),
+        *[click.alias(f"{name}_click") for name, click in whole.items()],
+    )
+    plan = prefix.plan_buckets(own, "at_seq")
+    if before is not None:
+        # The state so far goes in as a row that comes first.
+        lead = F.struct(F.col("leader_clicks").alias("clicks"), F.col("at_seq").alias("seq"), F.col("leader").alias("user"))
+        own = own.withColumn("carried", F.lit(False)).unionByName(
+            before.withColumn("lead", lead).drop("leader", "leader_clicks").withColumn("carried", F.lit(True))
+        )
+    else:
+        own = own.withColumn("carried", F.lit(False))
+    timed = lambda name, *order: F.when(F.col(name).isNotNull(), F.struct(*order, F.col(name).alias("click")))
+    by_time = lambda name, seq: timed(name, F.col(f"{name}.ts").alias("ts"), seq.alias("seq"))
+    found = prefix.running_together(
+        own,
+        {
+            "best": (F.col("lead"), F.max, prefix.greatest_of),
+            "first": (F.col("first_click"), F.min, prefix.least_of),
+            "earliest": (by_time("earliest_click", F.col("earliest_click.seq")), F.min, prefix.least_of),
+            "latest": (by_time("latest_click", F.bitwise_not("latest_click.seq")), F.max, prefix.greatest_of),
+        },
+        order=("at_seq",),
+        bucket=plan.column(),
+    )
+    return found.where("not carried").select(
+        "at_seq", "user_name", "user_clicks", "user_urls", "new_url",
+        F.col("best.user").alias("leader"), F.col("best.clicks").alias("leader_clicks"),
+        F.col("first").alias("first_click"), F.col("earliest.click").alias("earliest_click"),
+        F.col("latest.click").alias("latest_click"),
+    )
+
+
 # --- final (whole-log) forms -------------------------------------------------
 
 

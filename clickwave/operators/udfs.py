@@ -236,7 +236,8 @@ def udaf_reduce(
         return {"_gk": gk, **{c: acc.get(c) for c in value_cols}}
 
     out_schema = T.StructType([T.StructField("_gk", T.StringType())] + value_type.fields)
-    folded = _fold_in_two_phases(data, group_cols, order_col, [order_col, *value_cols], start, reduce_fn, finish, out_schema)
+    in_cols = list(dict.fromkeys([order_col, *value_cols]))
+    folded = _fold_in_two_phases(data, group_cols, order_col, in_cols, start, reduce_fn, finish, out_schema)
     return _unpack_key(folded, data, group_cols, value_cols)
 
 

@@ -6,15 +6,19 @@ output table back.
 
 from __future__ import annotations
 
+import inspect
 import sys
 import time
+from collections.abc import Callable, Iterator
+from typing import Any
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from clickwave.operators import transforms, windows
+from clickwave.operators import running, transforms, windows
 from clickwave.session import ship_code
 from clickwave.sources import behavior
 from clickwave.sources.tables import CLICKS_SCHEMA
@@ -250,6 +254,44 @@ def read_click_leader(spark: SparkSession, out_dir: str) -> DataFrame:
     return best.where(F.col("b").isNotNull()).select("b.leader", "b.clicks")
 
 
+JOURNAL_STEP = "seq bigint, user_name string, url string, ts timestamp, user_clicks bigint, user_urls bigint, new_url boolean"
+
+
+def start_click_journal(
+    spark: SparkSession, in_dir: str, out_dir: str, checkpoint: str, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """One row per click with the state of the whole stream after it; files must arrive in ``seq`` order.
+
+    The user's own totals come from keyed state.  The leading user and the first,
+    earliest and latest click are prefix scans over the micro-batch, which begin
+    with the last row of the batch before it, so the journal doesn't depend on
+    how the stream is cut.
+    """
+    _prepare_state(spark)
+    clicks = click_stream(spark, in_dir, max_files_per_trigger=max_files_per_trigger)
+    totals = clicks.groupBy("user_name").transformWithStateInPandas(
+        processors.UserTotals(), JOURNAL_STEP, "Append", "None"
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        at = lambda name, i: f"{checkpoint}/{name}/batch_id={i}"
+        batch.write.mode("overwrite").parquet(at("user-totals", batch_id))
+        rows = session.read.schema(batch.schema).parquet(at("user-totals", batch_id))
+        before = None
+        if batch_id:
+            before = session.read.parquet(at("last-row", batch_id - 1))
+        journal = running.click_journal(rows, before)
+        journal.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        written = session.read.schema(journal.schema).parquet(f"{out_dir}/batch_id={batch_id}")
+        written = written if before is None else written.unionByName(before)
+        last = written.agg(F.max_by(F.struct("*"), "at_seq").alias("last")).where("last is not null").select("last.*")
+        last.write.mode("overwrite").parquet(at("last-row", batch_id))
+
+    return _writer(totals, checkpoint, trigger).foreachBatch(write).start()
+
+
 def start_watermark_audit(
     spark: SparkSession, in_dir: str, out_dir: str, checkpoint: str, delay: str = "0 seconds",
     slots: int | None = None, trigger: dict | None = None, max_files_per_trigger: int | None = None,
@@ -316,7 +358,7 @@ def run_timers_until_fired(spark: SparkSession, query: StreamingQuery, out_dir:
             out = spark.read.schema(processors.FOLLOW_UP_SCHEMA).parquet(out_dir)
             seen = out.where("kind = 'click'").select("user_name", "at_ms").distinct().count()
             fired = out.where("kind = 'timer'").count()
-            if seen and fired >= seen:
+            if fired >= seen and (seen or not query.status["isDataAvailable"]):
                 break
         time.sleep(2)
     query.stop()
@@ -358,6 +400,105 @@ def start_window_top_n(
     )
 
 
+# --- callers' own functions ----------------------------------------------------------
+
+
+def _start_processor(stream: DataFrame, keys: list[str], processor, functions: list, schema: str, time_mode: str) -> DataFrame:
+    """Apply a built-in processor that holds callers' functions, whose modules travel by value."""
+    from pyspark import cloudpickle
+
+    for module in {f.__module__ for f in functions if inspect.isfunction(f)} - {"__main__"}:
+        if module in sys.modules:
+            cloudpickle.register_pickle_by_value(sys.modules[module])
+    _prepare_state(stream.sparkSession)
+    return stream.groupBy(*keys).transformWithStateInPandas(processor, schema, "Append", time_mode)
+
+
+def _windowed(stream: DataFrame, window: tuple[str, str | None], delay: str, ts_col: str) -> DataFrame:
+    timed = stream.where(F.col(ts_col).isNotNull()).withWatermark(ts_col, delay)
+    bounds = F.window(ts_col, *[length for length in window if length])
+    return timed.select("*", bounds.alias("_w")).select(
+        F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), *stream.columns
+    )
+
+
+def _key_types(stream: DataFrame, keys: list[str]) -> list[str]:
+    return [f"`{k}` {stream.schema[k].dataType.simpleString()}" for k in keys]
+
+
+WINDOW_TYPES = ["window_start timestamp", "window_end timestamp"]
+
+
+def start_udaf_reduce(
+    stream: DataFrame, keys: list[str], reduce_fn: Callable[[dict, dict], dict], value_schema: str,
+    out_dir: str, checkpoint: str, window: tuple[str, str | None] | None = None, delay: str = "0 seconds",
+    order_col: str = "seq", ts_col: str = "ts", trigger: dict | None = None,
+) -> StreamingQuery:
+    """Fold the rows of each key, or key and window, pairwise as they stream in.
+
+    ``reduce_fn(acc, row) -> acc`` works on dicts of the value columns, in
+    ``order_col`` order within a micro-batch.  Without a window, each micro-batch
+    writes the value so far of the keys it touched (``read_latest`` reads the
+    table); with one, ``(size, slide)``, values are written once, as windows close.
+    """
+    names = [f.name for f in T._parse_datatype_string(value_schema).fields]
+    all_keys = [*(["window_start", "window_end"] if window else []), *keys]
+
+    def add(acc: dict | None, row: dict) -> dict:
+        return row if acc is None else reduce_fn(acc, row)
+
+    def finish(key: tuple, acc: dict) -> list[dict]:
+        return [{**dict(zip(all_keys, key)), **{n: acc.get(n) for n in names}}]
+
+    rows = _windowed(stream, window, delay, ts_col) if window else stream
+    schema = ", ".join([*(WINDOW_TYPES if window else []), *_key_types(stream, keys), value_schema])
+    processor = processors.Accumulate(lambda: None, add, finish, names, order_col, bool(window))
+    out = _start_processor(rows, all_keys, processor, [reduce_fn], schema, "EventTime" if window else "None")
+    return _writer(out, checkpoint, trigger).foreachBatch(_batch_sink(out_dir)).start()
+
+
+def start_udaf_window_aggregate(
+    stream: DataFrame, keys: list[str], size: str, slide: str | None, create: Callable[[], Any],
+    add: Callable[[Any, dict], Any], result: Callable[[Any], Any], result_type: str, out_dir: str, checkpoint: str,
+    finisher: Callable[[dict, Any, Any, Any], Any] | None = None, delay: str = "0 seconds",
+    order_col: str = "seq", ts_col: str = "ts", trigger: dict | None = None,
+) -> StreamingQuery:
+    """Aggregate each window and key with a caller's accumulator, written once its window closes.
+
+    The functions are those of :func:`clickwave.operators.udfs.udaf_window_aggregate`;
+    the accumulator lives in keyed state.  Columns: ``window_start, window_end, *keys, value``.
+    """
+    all_keys = ["window_start", "window_end", *keys]
+
+    def finish(key: tuple, acc: Any) -> list[dict]:
+        value = result(acc)
+        if finisher is not None:
+            value = finisher(dict(zip(keys, key[2:])), key[0], key[1], value)
+        return [{**dict(zip(all_keys, key)), "value": value}]
+
+    schema = ", ".join([*WINDOW_TYPES, *_key_types(stream, keys), f"value {result_type}"])
+    processor = processors.Accumulate(create, add, finish, stream.columns, order_col, True)
+    rows = _windowed(stream, (size, slide), delay, ts_col)
+    out = _start_processor(rows, all_keys, processor, [create, add, result, finisher], schema, "EventTime")
+    return _writer(out, checkpoint, trigger).foreachBatch(_batch_sink(out_dir)).start()
+
+
+def start_udf_window_process(
+    stream: DataFrame, keys: list[str], size: str, slide: str | None,
+    process: Callable[[tuple, Any, Any, Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str,
+    out_dir: str, checkpoint: str, delay: str = "0 seconds", ts_col: str = "ts", trigger: dict | None = None,
+) -> StreamingQuery:
+    """Hand all rows of each window, keyed or not, to a caller's function once the window closes.
+
+    ``process(key, start, end, chunks)`` reads the rows from an iterator of
+    DataFrames and yields DataFrames of ``schema``.
+    """
+    rows = _windowed(stream, (size, slide), delay, ts_col)
+    processor = processors.WholeWindow(process, stream.columns, stream.schema)
+    out = _start_processor(rows, ["window_start", "window_end", *keys], processor, [process], schema, "EventTime")
+    return _writer(out, checkpoint, trigger).foreachBatch(_batch_sink(out_dir)).start()
+
+
 # --- behaviour lines and text ---------------------------------------------------------
 
 

@@ -8,6 +8,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from clickwave.operators import ranking, running, windows
@@ -304,3 +305,100 @@ def test_stream_distinct_urls_last_window_not_emitted(spark, tmp_path):
     jobs.run_until_done(jobs.start_tumbling_distinct_urls(spark, feed, out, ck, max_files_per_trigger=1))
     got = {r["window_end"]: r["distinct_urls"] for r in spark.read.parquet(out).collect()}
     assert got == {ms(110_000): 2}
+
+
+def plain_journal(rows):
+    """The journal by a loop over all clicks."""
+    out, clicks, urls, leader = [], {}, {}, (0, None)
+    first = earliest = latest = None
+    for row in sorted(rows):
+        seq, user, url, ts = row
+        clicks[user] = clicks.get(user, 0) + 1
+        seen = urls.setdefault(user, set())
+        new = url is not None and url not in seen
+        if new:
+            seen.add(url)
+        if clicks[user] >= leader[0]:
+            leader = (clicks[user], user)
+        if ts is not None:
+            first = first or row
+            earliest = row if earliest is None or ts < earliest[3] else earliest
+            latest = row if latest is None or ts > latest[3] else latest
+        out.append((seq, user, clicks[user], len(seen), new, leader[1], leader[0], first, earliest, latest))
+    return sorted(tuple(compare.norm(v and Row(*v) if isinstance(v, tuple) else v) for v in r) for r in out)
+
+
+def test_click_journal_continues_over_batches_and_restarts(spark, tmp_path):
+    feed, out, ck = (str(tmp_path / n) for n in ("feed", "out", "ck"))
+    batches = clicks_batches()
+    batches[0] = [(s, u, l, None if s < 3 else t) for s, u, l, t in batches[0]]
+    write_feed(spark, feed, batches[:3])
+    jobs.run_until_done(jobs.start_click_journal(spark, feed, out, ck, max_files_per_trigger=1))
+    write_feed(spark, feed, batches[3:], start_index=3)
+    jobs.run_until_done(jobs.start_click_journal(spark, feed, out, ck, max_files_per_trigger=2))
+    assert compare.spark_rows(jobs.read_batches(spark, out)) == plain_journal([r for b in batches for r in b])
+
+
+def longest_gap(key, start, end, chunks):
+    """A made-up window function: rows of the window and its greatest step in time."""
+    import pandas as pd
+
+    times = sorted(t for chunk in chunks for t in chunk["ts"])
+    gaps = [int((b - a).total_seconds() * 1000) for a, b in zip(times, times[1:])]
+    yield pd.DataFrame({"window_end": [end], "rows": [len(times)], "gap": [max(gaps, default=0)]})
+
+
+def test_callers_functions_on_streams_equal_their_table_forms(spark, tmp_path):
+    from clickwave.operators import udfs
+    from clickwave.streaming.sources import click_stream
+
+    feed = str(tmp_path / "feed")
+    rows = [(i, ["a", "b", None][i % 3], f"p{i % 4}", ms(i * 1700)) for i in range(60)]
+    write_feed(spark, feed, [rows[i : i + 15] for i in range(0, 60, 15)])
+    table = spark.createDataFrame(rows, CLICKS_SCHEMA)
+    stream = lambda: click_stream(spark, feed, max_files_per_trigger=1)
+    folders = lambda name: (str(tmp_path / name), str(tmp_path / f"{name}-ck"))
+    closed = F.col("window_end") < F.lit(rows[-1][3])  # the last window stays open
+
+    def later(acc, row):
+        return {"n": None, "url": row["url"], "seq": acc["seq"] + row["seq"]}
+
+    valued = lambda df: df.withColumn("n", F.lit(None).cast("int"))
+    schema = "n int, url string, seq bigint"
+    jobs.run_until_done(jobs.start_udaf_reduce(valued(stream()), ["user_name"], later, schema, *folders("reduce")))
+    got = jobs.read_latest(spark, folders("reduce")[0], ["user_name"])
+    want = udfs.udaf_reduce(valued(table), ["user_name"], later, schema)
+    assert compare.spark_rows(got.select(want.columns)) == compare.spark_rows(want)
+
+    window = ("10 seconds", None)
+    query = jobs.start_udaf_reduce(valued(stream()), ["user_name"], later, schema, *folders("windowed"), window=window)
+    jobs.run_until_done(query)
+    want = udfs.udaf_reduce(valued(table), ["user_name"], later, schema, window=window).where(closed)
+    got = jobs.read_batches(spark, folders("windowed")[0])
+    assert compare.spark_rows(got.select(want.columns)) == compare.spark_rows(want) != []
+
+    parts = (dict, lambda acc, r: {**acc, r["url"]: acc.get(r["url"], 0) + 1}, lambda acc: len(acc), "int")
+    name_it = lambda key, start, end, value: value * (10 if key["user_name"] else 1)
+    query = jobs.start_udaf_window_aggregate(
+        stream(), ["user_name"], "20 seconds", "10 seconds", *parts, *folders("aggregate"), finisher=name_it
+    )
+    jobs.run_until_done(query)
+    want = udfs.udaf_window_aggregate(table, ["user_name"], "20 seconds", "10 seconds", *parts, finisher=name_it).where(closed)
+    got = jobs.read_batches(spark, folders("aggregate")[0])
+    assert compare.spark_rows(got.select(want.columns)) == compare.spark_rows(want) != []
+
+    schema = "window_end timestamp, rows bigint, gap bigint"
+    jobs.run_until_done(jobs.start_udf_window_process(stream(), [], "10 seconds", None, longest_gap, schema, *folders("process")))
+    whole = lambda key, start, end, pdf: next(longest_gap((), start, end, iter([pdf])))
+    want = udfs.udf_window_process(table, [], "10 seconds", None, whole, schema).where(closed)
+    assert compare.spark_rows(jobs.read_batches(spark, folders("process")[0])) == compare.spark_rows(want) != []
+
+
+def test_timers_without_clicks_end(spark, tmp_path):
+    feed, out, ck = (str(tmp_path / n) for n in ("feed", "out", "ck"))
+    write_feed(spark, feed, [[(1, "a", "x", ms(0))]])
+    empty = spark.read.parquet(feed).where("seq < 0")
+    empty.write.parquet(str(tmp_path / "none"))
+    query = jobs.start_follow_up_timers(spark, str(tmp_path / "none"), out, ck, delay_ms=100)
+    jobs.run_timers_until_fired(spark, query, out, timeout_s=60)
+    assert not query.isActive
