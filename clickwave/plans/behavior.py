@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickwave.operators import approx, ranking, windows
+from clickwave.operators import approx, purchases, ranking, windows
 from clickwave.session import new_run_dir, use_utc
 from clickwave.sources import behavior, sinks
 from clickwave.sources.tables import read_table
@@ -101,3 +101,38 @@ def hot_items_leaderboard_files(spark: SparkSession, data_dir: str, out_dir: str
 def approx_hot_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 5 items per hour every 5 minutes with estimated views (within 1% of the window's views)."""
     return approx.approx_hot_items(behavior_lines(spark, data_dir))
+
+
+def item_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item, how many users viewed it, then put it in the cart, then bought it."""
+    return purchases.item_funnel(behavior_lines(spark, data_dir))
+
+
+ITEM_FUNNEL_SQL = f"""
+WITH p AS ({_TYPED}),
+v AS (SELECT item_id, user_id, min(event_time) AS viewed FROM p WHERE valid AND behavior = 'pv' GROUP BY ALL),
+c AS (
+  SELECT item_id, user_id, min(event_time) AS carted FROM p JOIN v USING (item_id, user_id)
+  WHERE valid AND behavior = 'cart' AND event_time >= viewed GROUP BY ALL),
+b AS (
+  SELECT DISTINCT item_id, user_id, true AS bought FROM p JOIN c USING (item_id, user_id)
+  WHERE valid AND behavior = 'buy' AND event_time >= carted)
+SELECT item_id, count(*) AS viewers, count(carted) AS carters, count(bought) AS buyers, count(bought) / count(*) AS conversion
+FROM v LEFT JOIN c USING (item_id, user_id) LEFT JOIN b USING (item_id, user_id) GROUP BY item_id
+"""
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every item bought, the five other items most often bought by the same users."""
+    return purchases.bought_together(behavior_lines(spark, data_dir))
+
+
+BOUGHT_TOGETHER_SQL = f"""
+WITH p AS ({_TYPED}),
+b AS (SELECT DISTINCT user_id, item_id FROM p WHERE valid AND behavior = 'buy'),
+c AS (
+  SELECT one.item_id, other.item_id AS other_item_id, count(*) AS common_buyers
+  FROM b one JOIN b other ON one.user_id = other.user_id AND one.item_id <> other.item_id GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY common_buyers DESC, other_item_id) AS rank FROM c)
+SELECT item_id, rank, other_item_id, common_buyers FROM r WHERE rank <= 5
+"""

@@ -1,4 +1,4 @@
-"""Text sinks: labelled record lines and report blocks written as text files.
+"""Sinks: labelled record lines and report blocks as text files, and the clean click table.
 
 Files are written in parallel, one or more per task; the reader gets back the
 same multiset of lines.  Lines are separated by ``\\n`` only.
@@ -6,6 +6,7 @@ same multiset of lines.  Lines are separated by ``\\n`` only.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,3 +44,25 @@ def read_blocks(spark: SparkSession, path: str) -> DataFrame:
     boundary = "(?<=" + formats.RULE + "\n)(?=" + formats.RULE[0] + ")"
     parts = F.split(F.col("value"), boundary, -1)
     return files.select(F.explode(parts).alias("block")).where(F.col("block") != "")
+
+
+def load_new_clicks(clicks: DataFrame, table_dir: str) -> DataFrame:
+    """Add clean clicks to a table divided by day and return the whole table.
+
+    A click that the table holds already is left as it is, so loading the same
+    input again changes nothing.  Its ``deliveries`` are those of the load that
+    brought it.
+    """
+    spark = clicks.sparkSession
+    try:
+        known = spark.read.schema(clicks.schema).parquet(table_dir)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        new = clicks
+    else:
+        same = [clicks[c].eqNullSafe(known[c]) for c in ("day", "channel", "user_name", "url", "ts")]
+        new = clicks.join(known, [*same, clicks["ts"].isNotNull() | (clicks["seq"] == known["seq"])], "left_anti")
+    # Large days get several files, small ones share a task.
+    new.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(table_dir)
+    return spark.read.schema(clicks.schema).parquet(table_dir).select(clicks.columns)

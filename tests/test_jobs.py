@@ -28,11 +28,13 @@ def test_hot_items_job(spark, tmp_path):
 
 def test_word_count_job(spark, tmp_path):
     src = str(tmp_path / "txt")
-    _write(src, "d1.txt", ["cat cat dog", "", "fish  dog"])
+    # A double space, a repeated word in two cases, and an empty line.
+    _write(src, "d1.txt", ["tea  Tea tea", "", "mint tea"])
     out = str(tmp_path / "out")
     jobs.word_count_job(spark, src, out)
     got = sorted((r["line_no"], r["pos"], r["word"], r["running_count"]) for r in spark.read.parquet(out).collect())
-    assert got == [(1, 0, "cat", 1), (1, 1, "cat", 2), (1, 2, "dog", 1), (2, 0, "", 1), (3, 0, "fish", 1), (3, 1, "", 2), (3, 2, "dog", 2)]
+    first = [(1, 0, "tea", 1), (1, 1, "", 1), (1, 2, "Tea", 1), (1, 3, "tea", 2)]
+    assert got == [*first, (2, 0, "", 2), (3, 0, "mint", 1), (3, 1, "tea", 3)]
 
 
 def test_lines_of_split_files_are_numbered(spark, tmp_path):
@@ -100,3 +102,53 @@ def test_leader_side_output(spark, data_root, tmp_path):
     assert per_user.count() == leaders.count() == 3000
     want = sorted(tuple(r) for r in clicks.running_user_clicks(spark, data_dir).collect())
     assert sorted(tuple(r) for r in per_user.select("at_seq", "user_name", "clicks").collect()) == want
+
+
+def test_quarantine_holds_what_the_output_leaves_out(spark, tmp_path):
+    """A valid line whose time no timestamp can hold: parsed as a record, but counted by no window."""
+    src = str(tmp_path / "csv")
+    _write(src, "b.csv", ["u1,i1,c1,pv,60", f"u2,i1,c1,pv,{2**62}", "short"])
+    folders = [str(tmp_path / n) for n in ("parsed", "parsed-q", "hot", "hot-q")]
+    jobs.parse_behavior_job(spark, src, folders[0], folders[1])
+    jobs.hot_items_job(spark, src, folders[2], folders[3])
+    lines = lambda folder: sorted(r["line_no"] for r in spark.read.parquet(folder).collect())
+    assert lines(folders[0]) == [1, 2] and lines(folders[1]) == [3] and lines(folders[3]) == [2, 3]
+
+
+def test_clean_clicks_can_be_loaded_again(spark, data_root, tmp_path):
+    web, app = (os.path.join(data_root, "sf0.001", f"{t}_clicks.parquet") for t in ("web", "app"))
+    table = str(tmp_path / "clean")
+    files = lambda: sorted(os.path.join(d, f) for d, _, names in os.walk(table) for f in names if f.startswith("part"))
+    jobs.clean_clicks_job(spark, web, app, table)
+    before = files()
+    assert any("day=2026-03-02" in f for f in before)
+    rows = sorted(map(repr, spark.read.parquet(table).collect()))
+    jobs.clean_clicks_job(spark, web, app, table)
+    assert files() == before and sorted(map(repr, spark.read.parquet(table).collect())) == rows
+
+
+def test_reports_as_jobs(spark, data_root, tmp_path):
+    from clickwave.operators import purchases, visits
+    from clickwave.plans import behavior, visits as plans
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    web, app = (f"{data_dir}/{t}_clicks.parquet" for t in ("web", "app"))
+    jobs.visits_report_job(spark, visits.user_sessions, web, app, str(tmp_path / "visits"))
+    assert spark.read.parquet(str(tmp_path / "visits")).count() == plans.user_sessions(spark, data_dir).count() > 0
+    src = str(tmp_path / "csv")
+    _write(src, "b.csv", [r["line"] for r in behavior.behavior_lines(spark, data_dir).collect()])
+    jobs.behavior_report_job(spark, purchases.item_funnel, src, str(tmp_path / "funnel"), str(tmp_path / "bad"))
+    want = sorted(map(tuple, behavior.item_funnel(spark, data_dir).collect()))
+    assert sorted(map(tuple, spark.read.parquet(str(tmp_path / "funnel")).collect())) == want
+    assert spark.read.parquet(str(tmp_path / "bad")).count() > 0
+
+
+def test_a_large_basket_is_paired_in_parts(spark, monkeypatch):
+    from clickwave.operators import purchases
+
+    # Made-up purchases: one buyer of 40 items, some of them bought by others too.
+    lines = [f"u0,i{i:02d},c,buy,{i}" for i in range(40)] + [f"u{1 + i % 3},i{i % 7:02d},c,buy,1" for i in range(30)]
+    table = spark.createDataFrame([("f", n, line) for n, line in enumerate(lines)], "file_name string, line_no bigint, line string")
+    whole = sorted(map(tuple, purchases.bought_together(table).collect()))
+    monkeypatch.setattr(purchases, "BASKET_PART", 3)
+    assert sorted(map(tuple, purchases.bought_together(table).collect())) == whole and len(whole) == 200

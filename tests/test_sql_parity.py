@@ -8,7 +8,7 @@ import pytest
 
 import compare
 
-MODULES = ["people", "clicks", "click_windows", "watermarks", "behavior", "words"]
+MODULES = ["people", "clicks", "click_windows", "watermarks", "behavior", "words", "visits"]
 
 
 def _cases():
