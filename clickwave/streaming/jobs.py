@@ -148,17 +148,38 @@ def start_tumbling_distinct_urls(
     spark: SparkSession, in_dir: str, out_dir: str, checkpoint: str, delay: str = "0 seconds",
     size: str = windows.TUMBLING_SIZE, trigger: dict | None = None, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Distinct URLs per tumbling window, appended once each window closes.
-
-    Two chained aggregations (``(window, url)``, then per window) keep the
-    distinct count exact without holding a window's URL set in one state row.
-    """
+    """Distinct URLs per tumbling window, appended once each window closes."""
     clicks = click_stream(spark, in_dir, max_files_per_trigger=max_files_per_trigger)
+    return _writer(_distinct_urls(clicks, delay, size), checkpoint, trigger).format("parquet").option("path", out_dir).start()
+
+
+def _distinct_urls(clicks: DataFrame, delay: str, *window: str) -> DataFrame:
+    """Two chained aggregations (``(window, url)``, then per window) keep the
+    distinct count exact without holding a window's URL set in one state row."""
     marked = clicks.where(F.col("ts").isNotNull()).withWatermark("ts", delay)
-    pairs = marked.groupBy(F.window("ts", size).alias("w"), "url").agg(F.count(F.lit(1)).alias("n"))
+    pairs = marked.groupBy(F.window("ts", *window).alias("w"), "url").agg(F.count(F.lit(1)).alias("n"))
     per_window = pairs.groupBy("w").agg(F.count("url").alias("distinct_urls"))
-    out = per_window.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "distinct_urls")
-    return _writer(out, checkpoint, trigger).format("parquet").option("path", out_dir).start()
+    return per_window.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "distinct_urls")
+
+
+def start_sliding_distinct_urls(
+    spark: SparkSession, in_dir: str, out_dir: str, checkpoint: str, delay: str = "0 seconds",
+    size: str = windows.SLIDING_SIZE, slide: str = windows.SLIDING_SLIDE,
+    trigger: dict | None = None, max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Distinct URLs per sliding window, appended once each window closes."""
+    clicks = click_stream(spark, in_dir, max_files_per_trigger=max_files_per_trigger)
+    return _writer(_distinct_urls(clicks, delay, size, slide), checkpoint, trigger).format("parquet").option("path", out_dir).start()
+
+
+def start_tumbling_user_activity(
+    spark: SparkSession, in_dir: str, out_dir: str, checkpoint: str, delay: str = "0 seconds",
+    size: str = windows.TUMBLING_SIZE, trigger: dict | None = None, max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Clicks and the time of the last click to arrive per user and tumbling window, appended once it closes."""
+    clicks = click_stream(spark, in_dir, max_files_per_trigger=max_files_per_trigger).withWatermark("ts", delay)
+    activity = windows.tumbling_user_activity(clicks, size)
+    return _writer(activity, checkpoint, trigger).format("parquet").option("path", out_dir).start()
 
 
 def _rank_batches(out_dir: str, key: str, value: str, n: int):
@@ -224,6 +245,38 @@ def read_earliest_click(spark: SparkSession, out_dir: str) -> DataFrame:
     return best.where(F.col("b").isNotNull()).select("b.seq", "b.user_name", "b.url", "b.ts")
 
 
+def _whole_so_far(
+    spark: SparkSession, aggregate: Callable[[DataFrame], DataFrame], in_dir: str, out_dir: str, checkpoint: str,
+    trigger: dict | None, max_files_per_trigger: int | None,
+) -> StreamingQuery:
+    """One row about all clicks so far, written by every micro-batch that brings any."""
+    clicks = click_stream(spark, in_dir, max_files_per_trigger=max_files_per_trigger)
+    return _writer(aggregate(clicks), checkpoint, trigger, "update").foreachBatch(_batch_sink(out_dir)).start()
+
+
+def start_latest_click(
+    spark: SparkSession, in_dir: str, out_dir: str, checkpoint: str, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """The whole record of the latest click by event time (first arrival on ties), after every micro-batch."""
+    return _whole_so_far(spark, running.latest_click, in_dir, out_dir, checkpoint, trigger, max_files_per_trigger)
+
+
+def start_max_click_time(
+    spark: SparkSession, in_dir: str, out_dir: str, checkpoint: str, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """The latest event time so far on the fields of the first click to arrive, after every micro-batch."""
+    return _whole_so_far(spark, running.max_click_time, in_dir, out_dir, checkpoint, trigger, max_files_per_trigger)
+
+
+def read_last_batch(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The row that the latest micro-batch wrote."""
+    rows = spark.read.parquet(out_dir)
+    values = [c for c in rows.columns if c != "batch_id"]
+    return rows.agg(F.max_by(F.struct(*values), "batch_id").alias("v")).where("v is not null").select("v.*")
+
+
 def start_running_click_leader(
     spark: SparkSession, in_dir: str, out_dir: str, checkpoint: str, trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
