@@ -10,9 +10,12 @@ list for each n-gram.  Relations between sets then save most of the comparing:
   same size, is skipped with it.
 * Each set is first compared with one leader of its list.  Sets that are found
   similar to the same one are in one group already and need no answer of their own.
-  For other pairs with a common leader, what each shares with the leader limits
-  what they share with each other, from above and from below, and often settles
-  the answer without looking at the sets again.
+* Sets that resemble each other at all form a family.  One of them is the hub, and
+  the others are described by their differences from it, which are small.  What any
+  two of them share follows from these alone, so a family's answers come from the
+  hub's and not from comparing whole sets.
+* For pairs of different families with a common leader, what each shares with the
+  leader limits what they share with each other, and often settles the answer.
 
 Only the pairs that remain are compared n-gram by n-gram.  N-grams are told apart
 by 64-bit hashes.
@@ -41,6 +44,11 @@ SEGMENTS = 64
 LIST_BLOCK = 1 << 14
 #: Pairs that a task holds before it hands them on.
 HELD_PAIRS = 1 << 18
+#: Similarity in percent from which sets are of one family, sets of a family that are
+#: compared in one task, twice over, and n-grams that are looked at together.
+FAMILY = 50
+FAMILY_BLOCK = 512
+TOGETHER = 4096
 
 
 def shingles(text: bytes, words_each: int) -> np.ndarray:
@@ -190,11 +198,71 @@ def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return saved(pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", common), "compared")
 
 
+def _similar_pairs(n: np.ndarray, root: np.ndarray, changes: list[np.ndarray], percent: int) -> np.ndarray:
+    """Places of similar sets of different groups, one pair for two groups, by their changes to one hub."""
+    size = np.fromiter(map(len, changes), np.int64, len(changes))
+    gram, column, times = np.unique(np.concatenate(changes), return_inverse=True, return_counts=True)
+    used = np.flatnonzero(times > 1)
+    place = np.full(len(gram), -1)
+    place[used] = np.arange(len(used))
+    row, column = np.repeat(np.arange(len(n)), size), place[column]
+    by_column = np.argsort(column, kind="stable")
+    row, column = row[by_column], column[by_column]
+    shared = np.zeros((len(n), len(n)), np.float32)  # exact for whole numbers of this size
+    for start in range(0, len(used), TOGETHER):
+        some = slice(*np.searchsorted(column, [start, start + TOGETHER]))
+        has = np.zeros((len(n), min(TOGETHER, len(used) - start)), np.float32)
+        has[row[some], column[some] - start] = 1
+        shared += has @ has.T
+    apart = size[:, None] + size - 2 * shared.astype(np.int64)  # n-grams that only one of two sets has
+    both = n[:, None] + n
+    linked = (100 + percent) * (both - apart) >= 2 * percent * both
+    pairs = np.argwhere(np.triu(linked & (root[:, None] != root), 1))
+    groups = np.sort(root[pairs], axis=1)
+    return pairs[np.unique(groups, axis=0, return_index=True)[1]] if len(pairs) else pairs
+
+
+def family_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: links between the groups of each family.
+
+    ``members`` has ``node, root, family``: a set, its group, and its family's hub.
+    Large families are compared in blocks, each with each.
+    """
+    ship_code(sets.sparkSession)
+    families = members.groupBy("family").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size")
+    )
+    families = families.where("low != high").select("family", F.expr(f"(size - 1) div {FAMILY_BLOCK} + 1").alias("blocks"))
+    members = saved(members.join(families, "family"), "families")
+    wanted = saved(members.select("node").union(members.select("family")).distinct(), "families")
+    wanted = saved(sets.join(wanted, "node", "left_semi"), "compared-sets")
+    hubs = wanted.select(F.col("node").alias("family"), F.col("grams").alias("hub"))
+    changes = F.concat(F.array_except("grams", "hub"), F.array_except("hub", "grams")).alias("changes")
+    described = members.join(wanted, "node").join(hubs, "family")
+    described = saved(described.select("family", "blocks", "node", "root", "n", changes), "families")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "cell"):
+            cell, node, root, n = (table[c].to_numpy().astype(np.int64) for c in ("cell", "node", "root", "n"))
+            changes = [c.values.to_numpy() for c in table["changes"]]
+            starts = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]]).tolist()
+            for s, e in zip(starts, [*starts[1:], len(cell)]):
+                pairs = _similar_pairs(n[s:e], root[s:e], changes[s:e], percent) + s
+                if len(pairs):
+                    yield record_batch(a=node[pairs[:, 0]], b=node[pairs[:, 1]])
+
+    block = F.expr("pmod(xxhash64(node), blocks)").alias("block")
+    dealt = described.select("*", block, F.explode(F.expr("sequence(0L, blocks - 1)")).alias("other"))
+    cell = F.xxhash64("family", F.least("block", "other"), F.greatest("block", "other")).alias("cell")
+    dealt = dealt.select(cell, "node", "root", "n", "changes")
+    return dealt.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "a long, b long")
+
+
 def open_pairs(entries: DataFrame, percent: int) -> DataFrame:
-    """``a, b, similar``: pairs of different groups that share an index list and may be similar.
+    """``a, b, similar``: pairs of different families that share an index list and may be similar.
 
     ``similar`` tells whether they are for certain, by what both share with their
-    leader.  ``entries`` has ``cell, block, node, n, place, root, leader,
+    leader.  ``entries`` has ``cell, block, node, n, place, family, leader,
     leader_n, common``; entries of a cell are compared, if it has two blocks only
     between them.
     """
@@ -212,7 +280,7 @@ def open_pairs(entries: DataFrame, percent: int) -> DataFrame:
             return record_batch(a=pairs[0], b=pairs[1], similar=pairs[2] == 1)
 
         for table in whole_groups(batches, "cell"):
-            cell, block, node, n, place, root, leader, leader_n, common = (
+            cell, block, node, n, place, family, leader, leader_n, common = (
                 table[c].to_numpy().astype(np.int64) for c in columns
             )
             starts = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]])
@@ -233,12 +301,12 @@ def open_pairs(entries: DataFrame, percent: int) -> DataFrame:
                 if not len(one):
                     break
                 fits = n[other] - place[other] >= need
-                asked = fits & (root[one] != root[other]) & ((block[one] != block[other]) | ~mixed[one])
+                asked = fits & (family[one] != family[other]) & ((block[one] != block[other]) | ~mixed[one])
                 a, b, need = one[asked], other[asked], need[asked]
                 known = (leader[a] == leader[b]) & (common[a] >= 0) & (common[b] >= 0)
                 most = np.minimum(common[a], common[b]) + np.minimum(n[a] - common[a], n[b] - common[b])
                 least = common[a] + common[b] - leader_n[a]
-                # A set and its own leader were compared before, and are in different groups.
+                # A set and its own leader were compared before, and are in different families.
                 apart = ((leader[a] == node[b]) & (common[a] >= 0)) | ((leader[b] == node[a]) & (common[b] >= 0))
                 left = ~apart & (~known | (most >= need))
                 low, high = np.minimum(node[a], node[b])[left], np.maximum(node[a], node[b])[left]
@@ -269,25 +337,32 @@ def similar_links(sets: DataFrame, percent: int) -> DataFrame:
     led = compared(entries.where(may_be).select(*pair), sets)
     sizes = saved(entries.select("node", "n").union(entries.select("leader", "leader_n")).distinct(), "set-sizes")
 
-    def similar(pairs: DataFrame) -> DataFrame:
+    def similar(pairs: DataFrame, least: int) -> DataFrame:
         of = lambda side: sizes.select(F.col("node").alias(side), F.col("n").alias(f"{side}_n"))
-        union = "a_n + b_n - common"
-        return pairs.join(of("a"), "a").join(of("b"), "b").where(f"100L * common >= {percent}L * ({union})").select("a", "b")
+        enough = f"100L * common >= {least}L * (a_n + b_n - common)"
+        return pairs.join(of("a"), "a").join(of("b"), "b").where(enough).select("a", "b")
+
+    links = saved(similar(led, percent), "similar")
 
-    links = saved(similar(led), "similar")
+    # Then the members of each family, by their differences from its hub.
+    groups = component_of(links).withColumnRenamed("root", "group")
+    families = component_of(saved(similar(led, min(FAMILY, percent)), "similar")).withColumnRenamed("root", "family")
+    families = saved(families.join(groups, "node", "left").select("node", "family", F.coalesce("group", "node").alias("root")), "families")
+    links = links.unionByName(family_links(families, sets, percent))
 
-    # Then what is left between the groups that this gives.
-    grouped = entries.join(component_of(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    lists = grouped.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("length"))
+    # At last what is left between families.
+    grouped = entries.join(families.select("node", "family"), "node", "left")
+    grouped = grouped.withColumn("family", F.coalesce("family", "node"))
+    lists = grouped.groupBy("gram").agg(F.min("family").alias("low"), F.max("family").alias("high"), F.count("*").alias("length"))
     lists = lists.where("low != high").select("gram", F.expr(f"(length - 1) div {LIST_BLOCK} + 1").alias("blocks"))
     common = F.when(F.col("node") == F.col("leader"), F.col("n")).otherwise(F.coalesce("common", F.lit(-1)))
     mixed = grouped.join(lists, "gram").select("*", *pair).join(led, ["a", "b"], "left").withColumn("common", common)
     mixed = mixed.withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
     mixed = mixed.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
     cell = F.xxhash64("gram", F.least("block", "other"), F.greatest("block", "other")).alias("cell")
-    mixed = mixed.select(cell, "block", "node", "n", "place", "root", "leader", "leader_n", "common")
+    mixed = mixed.select(cell, "block", "node", "n", "place", "family", "leader", "leader_n", "common")
     opened = saved(open_pairs(mixed, percent).groupBy("a", "b").agg(F.max("similar").alias("similar")), "open-pairs")
-    found = similar(compared(opened.where("not similar").select("a", "b"), sets))
+    found = similar(compared(opened.where("not similar").select("a", "b"), sets), percent)
     return links.unionByName(opened.where("similar").select("a", "b")).unionByName(found)
 
 

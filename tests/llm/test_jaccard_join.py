@@ -55,6 +55,8 @@ def made_up_texts():
 def test_equals_comparison_of_all_pairs(spark, monkeypatch, list_block, held):
     monkeypatch.setattr(jaccard_join, "LIST_BLOCK", list_block)
     monkeypatch.setattr(jaccard_join, "HELD_PAIRS", held)
+    monkeypatch.setattr(jaccard_join, "FAMILY_BLOCK", max(4, list_block // 32))
+    monkeypatch.setattr(jaccard_join, "TOGETHER", max(7, list_block // 4))
     rows = made_up_texts()
     found = similar_documents(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted(map(tuple, found)) == brute_force(rows)
