@@ -161,6 +161,7 @@ def running_word_count(lines: DataFrame) -> DataFrame:
     tokens = tokenize_words(lines).select("file_name", "line_no", "pos", "word")
     bucket = F.struct(F.col("file_name"), F.expr(f"line_no div {LINES_PER_BUCKET}"))
     files = prefix.sample_cuts(lines, "file_name")
+    in_groups = lambda b: prefix.place_among(b["file_name"], files, "string")
     out = prefix.running(
         tokens,
         F.lit(1).cast("long"),
@@ -170,7 +171,8 @@ def running_word_count(lines: DataFrame) -> DataFrame:
         keys=["word"],
         order=("file_name", "line_no", "pos"),
         bucket=bucket,
-        groups_of_buckets=lambda b: prefix.place_among(b["file_name"], files, "string"),
+        # The buckets of fewer files than there are groups need none.
+        groups_of_buckets=in_groups if len(files) == prefix.QUANTILES - 1 else None,
     )
     return out.select("file_name", "line_no", "pos", "word", "running_count")
 

@@ -233,6 +233,8 @@ def test_unlimited_ranking_divides_windows(spark):
     want = ranking.rank_in_windows(windows.sliding_url_counts(clicks), "url")
     columns = ("window_start", "rank", "url", "views")
     assert rows(found, *columns) == rows(want, *columns) and found.count() == 6 * 500
+    cut = ranking.rank_all_in_windows(windows.sliding_url_counts(clicks), "url", ["p2", "p31", "p4"])
+    assert rows(cut, *columns) == rows(want, *columns)
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     over_rows = [w for w in re.findall(r"Window \[(.*?)\], \[(.*?)\]", plan) if "_bv" not in w[0]]
     assert over_rows and all("_bucket" in keys for _, keys in over_rows)
