@@ -17,8 +17,9 @@ list for each n-gram.  Relations between sets then save most of the comparing:
 * For pairs of different families with a common leader, what each shares with the
   leader limits what they share with each other, and often settles the answer.
 
-Only the pairs that remain are compared n-gram by n-gram.  N-grams are told apart
-by 64-bit hashes.
+Only the pairs that remain are compared, first by outlines of a few bits for each
+n-gram, which show most of the unlike ones, and then n-gram by n-gram.  N-grams are
+told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -67,8 +68,23 @@ def shingles(text: bytes, words_each: int) -> np.ndarray:
     return np.unique(hashes.view(np.int64))
 
 
+def outline(grams: np.ndarray) -> bytes:
+    """A bitmap with two to four bits for each n-gram, one of them set."""
+    bits = np.zeros(1 << max(3, (2 * len(grams) - 1).bit_length()), bool)
+    bits[grams & (len(bits) - 1)] = True
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
+def most_in_common(n: tuple[int, int], outlines: tuple[bytes, bytes]) -> int:
+    """How many n-grams two sets can share at most: a bit that only one has set stands for one it has alone."""
+    one, other = (np.frombuffer(o, np.uint8) for o in outlines)
+    length = min(len(one), len(other))
+    one, other = (np.bitwise_or.reduce(o.reshape(-1, length)) for o in (one, other))
+    return min(n[0] - int(np.bitwise_count(one & ~other).sum()), n[1] - int(np.bitwise_count(other & ~one).sum()))
+
+
 def shingle_sets(docs: DataFrame, words_each: int, id_col: str, text_col: str) -> DataFrame:
-    """``doc_id, n, digest, grams``: the set of each text, its size and a digest to compare it by."""
+    """``doc_id, n, digest, outline, grams``: the set of each text, its size, and a digest and an outline to compare it by."""
 
     def make():
         def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -76,11 +92,12 @@ def shingle_sets(docs: DataFrame, words_each: int, id_col: str, text_col: str) -
             sizes = np.fromiter(map(len, sets), np.int32, len(sets))
             grams = pa.ListArray.from_arrays(np.r_[0, sizes.cumsum()].astype(np.int32), np.concatenate(sets))
             digests = [xxhash.xxh3_128_hexdigest(s.tobytes()) for s in sets]
-            return record_batch(doc_id=batch.column("doc_id"), n=sizes, digest=digests, grams=grams)
+            outlines = pa.array(map(outline, sets), pa.binary())
+            return record_batch(doc_id=batch.column("doc_id"), n=sizes, digest=digests, outline=outlines, grams=grams)
 
         return apply
 
-    schema = "doc_id long, n int, digest string, grams array<long>"
+    schema = "doc_id long, n int, digest string, outline binary, grams array<long>"
     return map_batches(id_and_text(docs, id_col, text_col), make, schema)
 
 
@@ -188,14 +205,39 @@ def led_entries(entries: DataFrame, percent: int) -> DataFrame:
     return together.mapInArrow(lead, schema)
 
 
-def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``a, b, common``: how many n-grams the sets of each pair share."""
+def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``a, b, least, most``: how many n-grams the sets of each pair share.
+
+    Both numbers are the same, unless the outlines show that the sets are less than
+    ``percent`` similar; then ``most`` is a bound and ``least`` is 0.
+    """
     pairs = saved(pairs.distinct(), "pairs")
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    wanted = saved(sets.join(saved(nodes, "pairs"), "node", "left_semi"), "compared-sets")
-    of = lambda side: wanted.select(F.col("node").alias(side), F.col("grams").alias(f"{side}_grams"))
-    common = F.size(F.array_intersect("a_grams", "b_grams")).alias("common")
-    return saved(pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", common), "compared")
+
+    def make():
+        def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
+            n = [batch.column(c).to_numpy().astype(np.int64) for c in ("a_n", "b_n")]
+            outlines = zip(*(batch.column(c).to_pylist() for c in ("a_outline", "b_outline")))
+            most = np.fromiter(map(most_in_common, zip(*n), outlines), np.int64, len(n[0]))
+            return record_batch(
+                a=batch.column("a"), b=batch.column("b"), most=most.astype(np.int32), open=most >= needed_overlap(*n, percent)
+            )
+
+        return apply
+
+    def with_sets(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+        for side in ("a", "b"):
+            named = [F.col(c).alias(f"{side}_{c}") for c in columns]
+            pairs = pairs.join(sets.select(F.col("node").alias(side), *named), side)
+        return pairs
+
+    bounds = map_batches(with_sets(pairs, sets, "n", "outline"), make, "a long, b long, most int, open boolean")
+    bounds = saved(bounds, "bounds")
+    left = bounds.where("open").select("a", "b")
+    nodes = saved(left.select(F.col("a").alias("node")).union(left.select("b")).distinct(), "pairs")
+    wanted = saved(sets.select("node", "grams").join(nodes, "node", "left_semi"), "compared-sets")
+    common = F.size(F.array_intersect("a_grams", "b_grams"))
+    shared = with_sets(left, wanted, "grams").select("a", "b", common.alias("least"), common.alias("most"))
+    return saved(shared.union(bounds.where("not open").select("a", "b", F.lit(0), "most")), "compared")
 
 
 def _similar_pairs(n: np.ndarray, root: np.ndarray, changes: list[np.ndarray], percent: int) -> np.ndarray:
@@ -263,7 +305,8 @@ def open_pairs(entries: DataFrame, percent: int) -> DataFrame:
 
     ``similar`` tells whether they are for certain, by what both share with their
     leader.  ``entries`` has ``cell, block, node, n, place, family, leader,
-    leader_n, common``; entries of a cell are compared, if it has two blocks only
+    leader_n, least, most``, the last two being what a set shares with its leader, or
+    -1 if they were not compared; entries of a cell are compared, if it has two blocks only
     between them.
     """
     ship_code(entries.sparkSession)
@@ -280,7 +323,7 @@ def open_pairs(entries: DataFrame, percent: int) -> DataFrame:
             return record_batch(a=pairs[0], b=pairs[1], similar=pairs[2] == 1)
 
         for table in whole_groups(batches, "cell"):
-            cell, block, node, n, place, family, leader, leader_n, common = (
+            cell, block, node, n, place, family, leader, leader_n, low, high = (
                 table[c].to_numpy().astype(np.int64) for c in columns
             )
             starts = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]])
@@ -303,15 +346,15 @@ def open_pairs(entries: DataFrame, percent: int) -> DataFrame:
                 fits = n[other] - place[other] >= need
                 asked = fits & (family[one] != family[other]) & ((block[one] != block[other]) | ~mixed[one])
                 a, b, need = one[asked], other[asked], need[asked]
-                known = (leader[a] == leader[b]) & (common[a] >= 0) & (common[b] >= 0)
-                most = np.minimum(common[a], common[b]) + np.minimum(n[a] - common[a], n[b] - common[b])
-                least = common[a] + common[b] - leader_n[a]
+                known = (leader[a] == leader[b]) & (low[a] >= 0) & (low[b] >= 0)
+                most = np.minimum(high[a], high[b]) + np.minimum(n[a] - low[a], n[b] - low[b])
+                least = low[a] + low[b] - leader_n[a]
                 # A set and its own leader were compared before, and are in different families.
-                apart = ((leader[a] == node[b]) & (common[a] >= 0)) | ((leader[b] == node[a]) & (common[b] >= 0))
+                apart = ((leader[a] == node[b]) & (low[a] >= 0)) | ((leader[b] == node[a]) & (low[b] >= 0))
                 left = ~apart & (~known | (most >= need))
-                low, high = np.minimum(node[a], node[b])[left], np.maximum(node[a], node[b])[left]
-                found.append((low, high, (known & (least >= need))[left]))
-                held += len(low)
+                ends = np.sort([node[a][left], node[b][left]], axis=0)
+                found.append((*ends, (known & (least >= need))[left]))
+                held += len(ends[0])
                 if held > HELD_PAIRS:
                     yield pairs()
                     held = 0
@@ -324,7 +367,7 @@ def open_pairs(entries: DataFrame, percent: int) -> DataFrame:
 
 
 def similar_links(sets: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: links between those sets of ``node, n, grams`` that are ``percent`` similar.
+    """``a, b``: links between those sets of ``node, n, outline, grams`` that are ``percent`` similar.
 
     Not every similar pair is listed, but every one is joined by a chain of links.
     """
@@ -334,12 +377,12 @@ def similar_links(sets: DataFrame, percent: int) -> DataFrame:
     # First, every set and its leaders.
     need = f"({percent} * (n + leader_n) + {99 + percent}) div {100 + percent}"
     may_be = f"node != leader and n - place >= {need} and leader_n - leader_place >= {need}"
-    led = compared(entries.where(may_be).select(*pair), sets)
+    led = compared(entries.where(may_be).select(*pair), sets, min(FAMILY, percent))
     sizes = saved(entries.select("node", "n").union(entries.select("leader", "leader_n")).distinct(), "set-sizes")
 
     def similar(pairs: DataFrame, least: int) -> DataFrame:
         of = lambda side: sizes.select(F.col("node").alias(side), F.col("n").alias(f"{side}_n"))
-        enough = f"100L * common >= {least}L * (a_n + b_n - common)"
+        enough = f"100L * least >= {least}L * (a_n + b_n - least)"
         return pairs.join(of("a"), "a").join(of("b"), "b").where(enough).select("a", "b")
 
     links = saved(similar(led, percent), "similar")
@@ -355,14 +398,15 @@ def similar_links(sets: DataFrame, percent: int) -> DataFrame:
     grouped = grouped.withColumn("family", F.coalesce("family", "node"))
     lists = grouped.groupBy("gram").agg(F.min("family").alias("low"), F.max("family").alias("high"), F.count("*").alias("length"))
     lists = lists.where("low != high").select("gram", F.expr(f"(length - 1) div {LIST_BLOCK} + 1").alias("blocks"))
-    common = F.when(F.col("node") == F.col("leader"), F.col("n")).otherwise(F.coalesce("common", F.lit(-1)))
-    mixed = grouped.join(lists, "gram").select("*", *pair).join(led, ["a", "b"], "left").withColumn("common", common)
+    mixed = grouped.join(lists, "gram").select("*", *pair).join(led, ["a", "b"], "left")
+    shared = lambda c: F.when(F.col("node") == F.col("leader"), F.col("n")).otherwise(F.coalesce(c, F.lit(-1)))
+    mixed = mixed.withColumns({c: shared(c) for c in ("least", "most")})
     mixed = mixed.withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
     mixed = mixed.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
     cell = F.xxhash64("gram", F.least("block", "other"), F.greatest("block", "other")).alias("cell")
-    mixed = mixed.select(cell, "block", "node", "n", "place", "family", "leader", "leader_n", "common")
+    mixed = mixed.select(cell, "block", "node", "n", "place", "family", "leader", "leader_n", "least", "most")
     opened = saved(open_pairs(mixed, percent).groupBy("a", "b").agg(F.max("similar").alias("similar")), "open-pairs")
-    found = similar(compared(opened.where("not similar").select("a", "b"), sets), percent)
+    found = similar(compared(opened.where("not similar").select("a", "b"), sets, percent), percent)
     return links.unionByName(opened.where("similar").select("a", "b")).unionByName(found)
 
 
@@ -392,7 +436,7 @@ def similar_documents(
     members = saved(members.select("row", "doc_id", "n", F.coalesce("node", "row").alias("node")), "set-members")
 
     copies = saved(members.where("row != node").select("row"), "copies")
-    distinct = sets.where("n > 0").join(copies, "row", "left_anti").select(F.col("row").alias("node"), "n", "grams")
+    distinct = sets.where("n > 0").join(copies, "row", "left_anti").select(F.col("row").alias("node"), "n", "outline", "grams")
     roots = component_of(similar_links(distinct, percent))
     members = members.join(roots, "node", "left").select("doc_id", "n", F.coalesce("root", "node").alias("root"))
     groups = members.groupBy("root").agg(F.min("doc_id").alias("low"), F.count("*").alias("size"))

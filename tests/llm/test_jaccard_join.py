@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from clickwave.llm import jaccard_join
@@ -69,3 +70,14 @@ def test_repeated_rows_null_ids_and_an_empty_table(spark):
         map(repr, [(7, 1, 7), (7, 1, 7), (None, 1, 7), (None, 1, None), (9, 0, 9)])
     )
     assert similar_documents(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
+
+
+def test_outlines_bound_what_sets_share():
+    rng = np.random.default_rng(5)
+    for size, other_size, shared in [(1, 1, 0), (1, 1, 1), (40, 90, 7), (900, 1000, 0), (3000, 700, 650)]:
+        grams = rng.integers(-(2**63), 2**63 - 1, size + other_size - shared)
+        sets = grams[:size], grams[size - shared :]
+        most = jaccard_join.most_in_common((size, other_size), tuple(map(jaccard_join.outline, sets)))
+        assert shared <= most <= min(size, other_size)
+        if size == 900:
+            assert most < 500  # sets without anything in common are told apart
