@@ -366,6 +366,17 @@ def start_watermark_audit(
     return _writer(audited, checkpoint, trigger).format("parquet").option("path", out_dir).start()
 
 
+def _closed_window_counts(clicks: DataFrame, size: str, slide: str, delay: str) -> DataFrame:
+    """``window_end, url, views`` of each window once it closes.
+
+    Spark counts in every task before it shuffles, so a busy window or URL reaches
+    no task as single clicks.
+    """
+    timed = clicks.where(F.col("ts").isNotNull()).withWatermark("ts", delay)
+    counts = timed.groupBy(F.window("ts", size, slide).alias("w"), "url").agg(F.count("*").alias("views"))
+    return counts.select(F.col("w.end").alias("window_end"), "url", "views")
+
+
 def start_event_time_buffer(
     spark: SparkSession, in_dir: str, out_dir: str, checkpoint: str, offset_ms: int = 1,
     size: str = windows.SLIDING_SIZE, slide: str = windows.SLIDING_SLIDE, delay: str = "0 seconds",
@@ -375,9 +386,7 @@ def start_event_time_buffer(
     when the watermark passes its end plus ``offset_ms``."""
     _prepare_state(spark)
     clicks = click_stream(spark, in_dir, max_files_per_trigger=max_files_per_trigger)
-    timed = clicks.where(F.col("ts").isNotNull()).withWatermark("ts", delay)
-    pairs = timed.select("url", "ts", F.window("ts", size, slide).end.alias("window_end"))
-    released = pairs.groupBy("window_end").transformWithStateInPandas(
+    released = _closed_window_counts(clicks, size, slide, delay).groupBy("window_end").transformWithStateInPandas(
         processors.EventTimeBuffer(offset_ms), processors.BUFFER_SCHEMA, "Append", "EventTime"
     )
     return _writer(released, checkpoint, trigger).format("parquet").option("path", out_dir).start()
@@ -445,10 +454,9 @@ def start_window_top_n(
 ) -> StreamingQuery:
     """Top ``n`` URLs per window end from keyed state and an event-time timer per window end."""
     clicks = click_stream(spark, in_dir, max_files_per_trigger=max_files_per_trigger)
-    timed = clicks.where(F.col("ts").isNotNull()).withWatermark("ts", delay)
-    pairs = timed.select("url", "ts", F.window("ts", size, slide).end.alias("window_end"))
+    counts = _closed_window_counts(clicks, size, slide, delay)
     return start_keyed_process(
-        pairs, ["window_end"], processors.WindowTopN(n, offset_ms), processors.TOP_N_SCHEMA, out_dir, checkpoint,
+        counts, ["window_end"], processors.WindowTopN(n, offset_ms), processors.TOP_N_SCHEMA, out_dir, checkpoint,
         trigger=trigger,
     )
 

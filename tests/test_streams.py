@@ -168,7 +168,10 @@ def test_event_time_buffer_stream_matches_table(spark, tmp_path):
     feed, out, ck = (str(tmp_path / n) for n in ("feed", "out", "ck"))
     rows = [(i, "u", ["a/", None, "b/"][i % 3], ms(i * 4000)) for i in range(40)]
     write_feed(spark, feed, [rows[i : i + 10] for i in range(0, 40, 10)])
-    jobs.run_until_done(jobs.start_event_time_buffer(spark, feed, out, ck, max_files_per_trigger=1))
+    query = jobs.start_event_time_buffer(spark, feed, out, ck, max_files_per_trigger=1)
+    jobs.run_until_done(query)
+    # Clicks are counted by Spark's own aggregate before they reach the buffer.
+    assert "stateStoreSave" in [o["operatorName"] for o in query.lastProgress["stateOperators"]]
     got = compare.spark_rows(spark.read.parquet(out))
     last = max(r[3] for r in rows)
     table = event_time.event_time_buffer(windows.sliding_url_counts(spark.createDataFrame(rows, CLICKS_SCHEMA)))
