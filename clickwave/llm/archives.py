@@ -102,7 +102,7 @@ def read_captures(archives: DataFrame) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
-    return archives.select("path", "content").mapInArrow(parse, CAPTURE)
+    return archives.where("content is not null").select("path", "content").mapInArrow(parse, CAPTURE)
 
 
 def warc_record(capture: dict, first: dict | None) -> bytes:
@@ -141,7 +141,7 @@ def write_warc(archives: DataFrame, path: str) -> None:
     Of captures with equal payloads of ``REVISIT_BYTES`` or more, the earliest is
     kept whole (then the one with the smallest address) and the others become
     revisits of it.  Empty payloads are records like any other; an archive
-    without records adds none.  A broken archive raises an error that names the
+    without records, or without content (null), adds none.  A broken archive raises an error that names the
     byte.
     """
     captures = read_captures(archives)

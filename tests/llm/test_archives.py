@@ -24,7 +24,7 @@ def test_conversion_keeps_payloads_and_refers_to_the_first_capture(spark, tmp_pa
     first = arc(1, [(b"http://a/x y", b"20010203040506", HTTP + page), (b"http://b/", b"2001", HTTP), (b"http://c/", b"2002", b"")])
     second = gzip.compress(arc(2, [(b"http://d/", b"20000101", HTTP + page), (b"dns:d", b"2003", b"plain")]))
     path = str(tmp_path / "warc")
-    write_warc(spark.createDataFrame([("1.arc", first), ("2.arc", second), ("3.arc", b"")], "path string, content binary"), path)
+    write_warc(spark.createDataFrame([("1.arc", first), ("2.arc", second), ("3.arc", b""), ("4.arc", None)], "path string, content binary"), path)
     found = {r.uri: r for r in read_warc(spark, path).collect()}
     assert len(found) == 5
     assert found["http://d/"].record_type == "response" and found["http://a/x y"].record_type == "revisit"

@@ -1,8 +1,10 @@
 """Duplicate operators against brute force on small tables that hold odd rows."""
 
+import re
 from collections import defaultdict
 
 import pytest
+import xxhash
 
 from clickwave.llm.components import component_of
 from clickwave.llm.exact_dedup import drop_duplicates, duplicate_groups
@@ -47,6 +49,15 @@ def test_fingerprint_edges():
     assert fingerprint(b"One  two", 3) == fingerprint(b"one two", 3) != 0
 
 
+@pytest.mark.parametrize("text", ["one", "One two", "a b c d e f g", "É b\u00a0c d \t B c D " * 30, "x y " * 40])
+def test_fingerprint_equals_a_count_bit_by_bit(text):
+    words = [w for w in re.split("[ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), text)) if w]
+    runs = [words[i : i + 3] for i in range(max(1, len(words) - 2))]
+    hashes = [xxhash.xxh64_intdigest(" ".join(run), seed=42) for run in runs]
+    want = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+    assert fingerprint(text.encode(), 3) == want
+
+
 def test_close_links_join_what_brute_force_joins(spark):
     # Clusters of numbers a few bits apart, some of them linked only through others.
     import random
