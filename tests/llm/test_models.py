@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from clickwave.llm.gru import backward, forward, gru_weights, states_after
 from clickwave.llm.language_id import identify_languages, train_language_model
 from clickwave.llm.language_model import score_documents
 from clickwave.llm.neighbours import nearest_neighbours
@@ -89,3 +90,37 @@ def test_neighbours(spark):
     few = nearest_neighbours(table.where("vec_id < 4 or vec_id >= 2000"), "vec_id = 0")
     assert [r.vec_id for r in few.collect()].count(0) == 0 and few.count() == 3
     assert nearest_neighbours(table.where("vec_id < 0"), "true").count() == 0
+
+
+def test_recurrent_layer_equals_its_formulas_and_gradients():
+    rng = np.random.default_rng(2)
+    w = {k: v.astype(np.float64) for k, v in gru_weights(rng, 7, 4).items()}
+    symbols, fresh, start = rng.integers(0, 7, (9, 3)), rng.random((9, 3)) < 0.2, rng.standard_normal((3, 4))
+    sigmoid = lambda x: 1 / (1 + np.exp(-x))
+
+    def plain():
+        out = np.empty((9, 3, 4))
+        for lane in range(3):
+            h = start[lane]
+            for t in range(9):
+                h = np.zeros(4) if fresh[t, lane] else h
+                x = w["in"][symbols[t, lane]]
+                reset, keep = np.split(sigmoid(h @ w["gates"] + x[:8]), 2)
+                h = keep * h + (1 - keep) * np.tanh((reset * h) @ w["new"] + x[8:])
+                out[t, lane] = h
+        return out
+
+    found, seen = forward(w, symbols, start, fresh)
+    assert np.allclose(found, plain(), atol=1e-5)
+    assert np.allclose(states_after(w, symbols, start, fresh), plain(), atol=1e-5)
+
+    weight = rng.standard_normal((9, 3, 4))
+    grads = backward(w, symbols, seen, weight, fresh)
+    for name in w:
+        at = tuple(rng.integers(0, w[name].shape)) if name != "in" else (symbols[4, 1], 5)
+        w[name][at] += 1e-5
+        up = (plain() * weight).sum()
+        w[name][at] -= 2e-5
+        down = (plain() * weight).sum()
+        w[name][at] += 1e-5
+        assert np.isclose(grads[name][at], (up - down) / 2e-5, rtol=1e-3, atol=1e-3)
