@@ -12,7 +12,7 @@ window and key it saw rather than one per click.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Window sizes of the click and behaviour jobs.
@@ -62,10 +62,10 @@ def window_counts(
     """Rows per window and key.  Columns: ``window_start, window_end, *keys, count_col``.
 
     Sliding windows whose size is a multiple of the slide are counted per
-    slide-sized pane and key first, and only the pane counts are fanned out to
-    the ``size / slide`` windows holding them.  Counts add up, so the result
-    equals counting every window directly, but the fan-out and the second
-    shuffle see one row per pane and key instead of one per click.  Streams
+    slide-sized pane and key first.  A pane's count enters with the first window
+    that holds the pane and leaves after the last, so a running sum along a key's
+    windows gives their counts: a task sorts two rows per pane and key, and holds
+    none of the ``size / slide`` windows that each pane lies in.  Streams
     count event-time windows directly, which their watermark can close.
     """
     size_us, slide_us = duration_micros(size), duration_micros(slide) if slide else None
@@ -78,12 +78,19 @@ def window_counts(
     us = F.unix_micros(F.col(ts_col))
     pane = (us - F.pmod(us, F.lit(slide_us))).alias("_pane")
     panes = df.where(F.col(ts_col).isNotNull()).groupBy(pane, *keys).agg(F.count(F.lit(1)).alias("_n"))
-    # Dealt by key alone, a key's panes meet its windows without another shuffle.
-    panes = panes.repartition(*keys) if keys else panes
-    offsets = F.sequence(F.lit(0), F.lit(size_us // slide_us - 1))
-    fanned = panes.select("_pane", *keys, "_n", F.explode(offsets).alias("_k"))
-    starts = fanned.select((F.col("_pane") - F.col("_k").cast("long") * F.lit(slide_us)).alias("_start"), *keys, "_n")
-    agg = starts.groupBy("_start", *keys).agg(F.sum("_n").alias(count_col))
+    # Dealt by key alone, a key's panes meet its windows without another shuffle.  The
+    # number is given, as Spark would join small partitions before they grow to all windows.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    panes = panes.repartition(tasks, *keys) if keys else panes
+    enters = F.struct((F.col("_pane") - F.lit(size_us - slide_us)).alias("at"), F.col("_n").alias("change"))
+    leaves = F.struct((F.col("_pane") + F.lit(slide_us)).alias("at"), (-F.col("_n")).alias("change"))
+    changes = panes.select(*keys, F.explode(F.array(enters, leaves)).alias("_c")).select(*keys, "_c.at", "_c.change")
+    along = Window.partitionBy(*keys).orderBy("at")
+    # Changes at the same window share their sum; all but the last of them span no window.
+    spans = changes.select(*keys, "at", F.sum("change").over(along).alias(count_col), F.lead("at").over(along).alias("_next"))
+    spans = spans.where((F.col(count_col) > 0) & (F.col("_next") > F.col("at")))
+    starts = F.explode(F.sequence("at", F.col("_next") - F.lit(slide_us), F.lit(slide_us)))
+    agg = spans.select(starts.alias("_start"), *keys, count_col)
     return agg.select(
         F.timestamp_micros("_start").alias("window_start"),
         F.timestamp_micros(F.col("_start") + F.lit(size_us)).alias("window_end"),

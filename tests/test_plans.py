@@ -48,3 +48,12 @@ def test_keyless_running_window_is_bucketed(spark, data_root):
     windows = re.findall(r"Window \[.*?\], \[(.*?)\]", plan)
     assert windows and all("_bucket" in w or w == "" for w in windows)
     assert any("_bucket" in w for w in windows)
+
+
+def test_sliding_counts_hold_no_row_for_each_window(spark, data_root):
+    from clickwave.plans import click_windows
+
+    plan = _plan(click_windows.sliding_user_clicks(spark, os.path.join(data_root, "sf0.001")))
+    # Plans are printed from the result down: nothing is grouped after the windows are listed.
+    assert "Aggregate" not in plan[: plan.index("Generate explode")]
+    assert "REPARTITION_BY_NUM" in plan
