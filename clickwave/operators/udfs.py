@@ -161,34 +161,65 @@ def per_group(
     return staged.mapInPandas(run, schema)
 
 
+def _fold_sorted(
+    df: DataFrame,
+    group_cols: list[str],
+    order_col: str,
+    in_cols: list[str],
+    first: Callable[[dict], Any],
+    add: Callable[[Any, dict], Any],
+    finish: Callable[[tuple, Any], dict],
+    schema: T.StructType,
+) -> DataFrame:
+    """Fold each group's records in ``order_col`` order: ``first(record)``, then ``add(acc, record)``.
+
+    ``finish(group, acc)`` gives the group's output record.  A task walks its sorted
+    rows once and holds one accumulator, however many groups there are or rows they have.
+    """
+    staged = df.repartition(*group_cols).sortWithinPartitions(*group_cols, order_col)
+    names = [f.name for f in schema.fields]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        group, acc = None, None
+        for batch in batches:
+            done = []
+            for key, record in zip(zip(*[batch[c].tolist() for c in group_cols]), _records(batch, in_cols)):
+                if key == group:
+                    acc = add(acc, record)
+                    continue
+                if group is not None:
+                    done.append(finish(group, acc))
+                group, acc = key, first(record)
+            if done:
+                yield pd.DataFrame.from_records(done, columns=names)
+        if group is not None:
+            yield pd.DataFrame.from_records([finish(group, acc)], columns=names)
+
+    return staged.mapInPandas(run, schema)
+
+
 def _fold_in_two_phases(
     data: DataFrame,
     group_cols: list[str],
     order_col: str,
     in_cols: list[str],
-    start: Callable[[list[dict]], Any],
+    first: Callable[[dict], Any],
+    add: Callable[[Any, dict], Any],
     combine: Callable[[Any, Any], Any],
     finish: Callable[[str, Any], dict],
     out_schema: T.StructType,
 ) -> DataFrame:
     """Fold every arrival bucket of a group, then fold the buckets' states in order."""
     plan = prefix.plan_buckets(data, order_col)
-    staged = data.select(_group_key(group_cols).alias("_gk"), plan.column(), *[F.col(c) for c in in_cols])
-
-    def fold_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
-        state = start(_records(pdf, in_cols))
-        return {"_key": pdf["_gk"].iloc[0], "_rank": int(pdf[prefix.BUCKET].iloc[0]), "_state": pickle.dumps(state)}
-
-    partial = per_group(staged, ["_gk", prefix.BUCKET], [order_col], fold_bucket, _PARTIAL)
-
-    def fold_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        states = [pickle.loads(b) for b in pdf["_state"]]
-        acc = states[0]
-        for st in states[1:]:
-            acc = combine(acc, st)
-        return finish(pdf["_key"].iloc[0], acc)
-
-    return per_group(partial, ["_key"], ["_rank"], fold_group, out_schema)
+    columns = dict.fromkeys([order_col, *in_cols])
+    staged = data.select(_group_key(group_cols).alias("_gk"), plan.column(), *[F.col(c) for c in columns])
+    keep = lambda group, acc: {"_key": group[0], "_rank": group[1], "_state": pickle.dumps(acc)}
+    partial = _fold_sorted(staged, ["_gk", prefix.BUCKET], order_col, in_cols, first, add, keep, _PARTIAL)
+    state = lambda record: pickle.loads(record["_state"])
+    return _fold_sorted(
+        partial, ["_key"], "_rank", ["_state"], state, lambda acc, record: combine(acc, state(record)),
+        lambda group, acc: finish(group[0], acc), out_schema,
+    )
 
 
 def _unpack_key(folded: DataFrame, data: DataFrame, group_cols: list[str], value_cols: list[str]) -> DataFrame:
@@ -226,18 +257,13 @@ def udaf_reduce(
         data = windows.assign_windows(df, ts_col, window[0], window[1])
         group_cols = ["window_start", "window_end", *group_cols]
 
-    def start(records: list[dict]) -> dict:
-        acc = {c: records[0][c] for c in value_cols}
-        for rec in records[1:]:
-            acc = reduce_fn(acc, {c: rec[c] for c in value_cols})
-        return acc
-
     def finish(gk: str, acc: dict) -> dict:
         return {"_gk": gk, **{c: acc.get(c) for c in value_cols}}
 
     out_schema = T.StructType([T.StructField("_gk", T.StringType())] + value_type.fields)
-    in_cols = list(dict.fromkeys([order_col, *value_cols]))
-    folded = _fold_in_two_phases(data, group_cols, order_col, in_cols, start, reduce_fn, finish, out_schema)
+    folded = _fold_in_two_phases(
+        data, group_cols, order_col, value_cols, lambda row: row, reduce_fn, reduce_fn, finish, out_schema
+    )
     return _unpack_key(folded, data, group_cols, value_cols)
 
 
@@ -273,11 +299,8 @@ def udaf_window_aggregate(
     out_type = T._parse_datatype_string(result_type)
     out_schema = T.StructType([T.StructField("_gk", T.StringType()), T.StructField("value", out_type)])
 
-    def start(records: list[dict]) -> Any:
-        acc = create()
-        for rec in records:
-            acc = add(acc, rec)
-        return acc
+    def first(record: dict) -> Any:
+        return add(create(), record)
 
     def finish(gk: str, acc: Any) -> dict:
         value = result(acc)
@@ -287,14 +310,11 @@ def udaf_window_aggregate(
         return {"_gk": gk, "value": value}
 
     if merge is not None:
-        folded = _fold_in_two_phases(data, group_cols, order_col, in_cols, start, merge, finish, out_schema)
+        folded = _fold_in_two_phases(data, group_cols, order_col, in_cols, first, add, merge, finish, out_schema)
     else:
         staged = data.select(_group_key(group_cols).alias("_gk"), *[F.col(c) for c in in_cols])
-
-        def whole(pdf: pd.DataFrame) -> pd.DataFrame:
-            return finish(pdf["_gk"].iloc[0], start(_records(pdf, in_cols)))
-
-        folded = per_group(staged, ["_gk"], [order_col], whole, out_schema)
+        end = lambda group, acc: finish(group[0], acc)
+        folded = _fold_sorted(staged, ["_gk"], order_col, in_cols, first, add, end, out_schema)
     return _unpack_key(folded, data, group_cols, ["value"])
 
 

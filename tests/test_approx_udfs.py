@@ -5,13 +5,16 @@ import datetime as dt
 import os
 from collections import Counter, defaultdict
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from clickwave.operators import event_time, prefix, windows
+from clickwave.operators import udfs as udf_ops
 from clickwave.plans import behavior, click_windows, udfs, watermarks
 from clickwave.plans.clicks import web_clicks
 from clickwave.sources.behavior import page_views
+from clickwave.sources.tables import CLICKS_SCHEMA
 from clickwave.plans.behavior import behavior_lines
 
 
@@ -180,3 +183,21 @@ def test_follow_up_timers_table_form(spark, data_dir):
     assert all((r["user_name"], r["at"] - dt.timedelta(seconds=10)) in seen for r in timers)
     # They have fired: none is still due.
     assert timers and out.where("at > current_timestamp()").count() == 0
+
+
+def test_accumulator_takes_rows_as_they_come(spark, monkeypatch):
+    clicks = spark.createDataFrame([(1, "a", "x", None)], CLICKS_SCHEMA)
+    runs = []
+    monkeypatch.setattr(type(clicks), "mapInPandas", lambda df, run, schema: runs.append(run) or spark.createDataFrame([], schema))
+    seen = []
+    add = lambda acc, row: seen.append("row") or acc + 1
+    udf_ops.udaf_window_aggregate(clicks, ["user_name"], "10 seconds", None, int, add, lambda acc: acc, "bigint")
+
+    def batches():
+        for at in range(3):
+            seen.append("batch")
+            yield pd.DataFrame({"_gk": ["{}"], "seq": [at], "user_name": ["a"], "url": ["x"], "ts": [None]})
+
+    out = pd.concat(runs[0](batches()))
+    assert out["value"].tolist() == [3]
+    assert seen == ["batch", "row"] * 3
