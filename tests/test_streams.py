@@ -193,6 +193,19 @@ def test_follow_up_timers_fire_after_delay(spark, tmp_path, delay_ms):
     assert {(r["user_name"], r["at_ms"]) for r in timers} == seen
 
 
+def test_follow_up_timers_are_shared(spark, tmp_path):
+    feed, out, ck = (str(tmp_path / n) for n in ("feed", "out", "ck"))
+    slots = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    users = [None, *[f"u{i}" for i in range(10 * slots)]]
+    write_feed(spark, feed, [[(i, user, "x", ms(i)) for i, user in enumerate(users)]])
+    q = jobs.start_follow_up_timers(spark, feed, out, ck, delay_ms=2000)
+    jobs.run_timers_until_fired(spark, q, out, timeout_s=120)
+    timers = [r["user_name"] for r in spark.read.parquet(out).where("kind = 'timer'").collect()]
+    assert len(timers) == len(users) and set(timers) == set(users)
+    registered = [o["customMetrics"]["numRegisteredTimers"] for p in q.recentProgress for o in p["stateOperators"]]
+    assert 0 < max(registered) <= slots
+
+
 def test_keyed_process_top_n_matches_table(spark, tmp_path):
     feed, out, ck = (str(tmp_path / n) for n in ("feed", "out", "ck"))
     rows = [(i, "u", ["a/", "b/", None, "c/", "a/"][i % 5], ms(i * 3000)) for i in range(50)]
