@@ -418,3 +418,19 @@ def test_timers_without_clicks_end(spark, tmp_path):
     query = jobs.start_follow_up_timers(spark, str(tmp_path / "none"), out, ck, delay_ms=100)
     jobs.run_timers_until_fired(spark, query, out, timeout_s=60)
     assert not query.isActive
+
+
+def test_streams_keep_few_state_partitions(spark, tmp_path):
+    """However many shuffle partitions the session has, state follows the cores."""
+    feed, out, ck = (str(tmp_path / n) for n in ("feed", "out", "ck"))
+    write_feed(spark, feed, clicks_batches()[:1])
+    name, before = "spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions")
+    most = 2 * spark.sparkContext.defaultParallelism
+    spark.conf.set(name, most + 30)
+    try:
+        query = jobs.start_running_user_clicks(spark, feed, out, ck)
+        assert spark.conf.get(name) == str(most + 30)
+        jobs.run_until_done(query)
+    finally:
+        spark.conf.set(name, before)
+    assert [o["numShufflePartitions"] for o in query.recentProgress[0]["stateOperators"]] == [most]
