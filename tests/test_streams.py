@@ -434,3 +434,18 @@ def test_streams_keep_few_state_partitions(spark, tmp_path):
     finally:
         spark.conf.set(name, before)
     assert [o["numShufflePartitions"] for o in query.recentProgress[0]["stateOperators"]] == [most]
+
+
+def test_callers_accumulators_share_timers(spark, tmp_path):
+    feed, out, ck = (str(tmp_path / n) for n in ("feed", "out", "ck"))
+    slots = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = [(i, "u", f"page-{i % (5 * slots)}/", ms(i)) for i in range(10 * slots)]
+    write_feed(spark, feed, [rows, [(10**6, "u", "last/", ms(60_000))]])
+    clicks = jobs.click_stream(spark, feed, max_files_per_trigger=1)
+    count = lambda n, row: n + 1
+    query = jobs.start_udaf_window_aggregate(clicks, ["url"], "10 seconds", None, int, count, int, "bigint", out, ck)
+    jobs.run_until_done(query)
+    got = {r["url"]: r["value"] for r in jobs.read_batches(spark, out).collect()}
+    assert got == {f"page-{i}/": 2 for i in range(5 * slots)}
+    registered = [o["customMetrics"]["numRegisteredTimers"] for p in query.recentProgress for o in p["stateOperators"]]
+    assert 0 < max(registered) <= slots
