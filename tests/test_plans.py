@@ -57,3 +57,14 @@ def test_sliding_counts_hold_no_row_for_each_window(spark, data_root):
     # Plans are printed from the result down: nothing is grouped after the windows are listed.
     assert "Aggregate" not in plan[: plan.index("Generate explode")]
     assert "REPARTITION_BY_NUM" in plan
+
+
+@pytest.mark.parametrize("job", ["sliding_user_clicks", "window_url_ranking"])
+def test_windows_are_sorted_in_many_tasks(spark, data_root, job):
+    from clickwave.plans import click_windows
+
+    plan = _plan(getattr(click_windows, job)(spark, os.path.join(data_root, "sf0.001")))
+    # The session's 8 partitions would each have to sort an eighth of all windows.
+    dealt = re.findall(r"hashpartitioning\((.*), (\d+)\), REPARTITION_BY_NUM", plan)
+    assert all(int(tasks) >= 16 * spark.sparkContext.defaultParallelism for _, tasks in dealt)
+    assert any("_bucket" in keys if job == "window_url_ranking" else "user_name" in keys for keys, _ in dealt)
