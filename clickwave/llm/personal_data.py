@@ -31,6 +31,9 @@ KINDS = list(PATTERNS)
 #: A word of six characters or more with a digit or an @: what an unseen identifier may look like.
 IDENTIFIER = r"(?<![0-9A-Za-z._@-])(?=[A-Za-z._-]*+[0-9@])[0-9A-Za-z._@-]{6,}+"
 
+#: Bits of the table that word pairs are looked up in before they are counted.
+FILTER_BITS = 1 << 18
+
 FOUND = "array<struct<kind:int,start:int,end:int,value:string,context:string>>"
 
 
@@ -130,13 +133,27 @@ def _trusted_contexts(
 
 
 def _occurrences(texts: DataFrame, contexts: DataFrame) -> DataFrame:
-    """``context, occurs``: how often each of the contexts stands in all texts."""
+    """``context, occurs``: how often each of the contexts stands in all texts.
+
+    A table of bits, one for each hash of a context, passes few other word pairs.  Every
+    task counts what passes, so a common context is joined as a count and not as often
+    as it occurs.
+    """
+    bit = F.pmod(F.xxhash64("context"), F.lit(FILTER_BITS))
+    blocks = contexts.select(bit.alias("bit")).groupBy(F.expr("int(bit div 64)").alias("block"))
+    table = [0] * (FILTER_BITS // 64)
+    for row in blocks.agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("bits")).collect():  # of fixed size
+        table[row.block] = row.bits
+    table = F.split(F.lit(" ".join(map(str, table))), " ").cast("array<bigint>")
+    is_set = F.getbit(F.get(table, F.shiftright(bit, 6).cast("int")), (bit % 64).cast("int")) == 1
+
     words = F.split(F.lower("text"), r"\s+")
     pairs = F.zip_with(
         words, F.slice(words, F.lit(2), F.greatest(F.size(words) - 1, F.lit(0))), lambda a, b: F.concat(a, F.lit(" "), b)
     )
-    found = texts.select(F.explode(pairs).alias("context")).join(contexts, "context", "left_semi")
-    return found.groupBy("context").agg(F.count("*").alias("occurs"))
+    found = texts.select(F.explode(pairs).alias("context")).where(is_set)
+    counts = found.groupBy("context").agg(F.count("*").alias("occurs"))
+    return counts.join(contexts, "context", "left_semi")
 
 
 def with_personal_data(

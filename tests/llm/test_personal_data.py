@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from clickwave.llm.personal_data import redact, span_list, with_personal_data
+from clickwave.llm.personal_data import _occurrences, redact, span_list, with_personal_data
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -57,3 +57,12 @@ def test_learnt_identifiers_lead_to_further_contexts(spark):
     clean = {r.doc_id: r.text for r in redact(table).collect()}
     assert clean[72] == "Write to member [email] today"
     assert clean[73] == "Seen by account [email] today"
+
+
+def test_a_common_context_is_joined_as_one_count(spark):
+    texts = spark.createDataFrame([("Write to us. Write  to them, write",), ("to write to",), ("",)] * 50, "text string")
+    contexts = spark.createDataFrame([("write to",), ("to them,",), ("never seen",)], "context string")
+    found = _occurrences(texts, contexts)
+    assert {r.context: r.occurs for r in found.collect()} == {"write to": 150, "to them,": 50}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join LeftSemi") < plan.index("Aggregate") < plan.index("Generate explode")
