@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from clickwave.session import new_run_dir, ship_code
 
+#: Bytes that a function gets at once: Spark's batches go by rows, however long these are.
+BATCH_BYTES = 1 << 22
+
 
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
@@ -34,7 +37,7 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def map_batches(
     df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    """Apply a function to every Arrow batch of ``df``.
+    """Apply a function to all rows of ``df``, in Arrow batches of a few megabytes.
 
     ``make`` runs once per task and returns the function, so that what is costly
     to set up (a tokenizer, a model) is set up once.
@@ -44,8 +47,9 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = make()
         for batch in batches:
-            if batch.num_rows:
-                yield apply(batch)
+            rows = max(1, batch.num_rows * BATCH_BYTES // max(1, batch.nbytes))
+            for start in range(0, batch.num_rows, rows):
+                yield apply(batch.slice(start, rows))
 
     return df.mapInArrow(run, schema)
 
