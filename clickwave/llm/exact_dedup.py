@@ -52,16 +52,16 @@ def _cells(bits: int) -> list:
 
 def repeat_filter(digests: DataFrame, rows: int, max_bits: int = MAX_FILTER_BITS) -> np.ndarray:
     """Bit array whose set bits are the cells hit by two or more of ``digests``."""
+    return _filter(digests, rows, max_bits, 2)
+
+
+def _filter(digests: DataFrame, rows: int, max_bits: int, hits: int) -> np.ndarray:
+    """Bit array whose set bits are the cells hit by ``hits`` or more of ``digests``."""
     bits = BLOCK_CELLS
     while bits < min(max_bits, rows * CELLS_PER_TEXT):
         bits *= 2
-    hit_again = (
-        digests.select(F.explode(F.array(*_cells(bits))).alias("cell"))
-        .groupBy("cell")
-        .count()
-        .where("count > 1")
-    )
-    blocks = hit_again.groupBy(F.expr(f"cell div {BLOCK_CELLS}").alias("block")).agg(
+    cells = digests.select(F.explode(F.array(*_cells(bits))).alias("cell")).groupBy("cell").count()
+    blocks = cells.where(F.col("count") >= hits).groupBy(F.expr(f"cell div {BLOCK_CELLS}").alias("block")).agg(
         F.bitmap_construct_agg(F.col("cell") % BLOCK_CELLS).alias("bitmap")
     )
     out = np.zeros(bits // 8, np.uint8)
@@ -71,21 +71,25 @@ def repeat_filter(digests: DataFrame, rows: int, max_bits: int = MAX_FILTER_BITS
     return out
 
 
+def _all_set(digests: list[str], bitmap: np.ndarray) -> np.ndarray:
+    """For each digest, whether all its cells are set in the filter."""
+    bits, found = len(bitmap) * 8, np.ones(len(digests), bool)
+    for i in range(HASHES):
+        part = slice(15 * i, 15 * i + 15)
+        cell = np.fromiter((int(d[part], 16) % bits for d in digests), np.int64, len(digests))
+        found &= (bitmap[cell >> 3] >> (cell & 7).astype(np.uint8)) & 1 == 1
+    return found
+
+
 def _flag_repeats(digests: DataFrame, bitmap: np.ndarray) -> DataFrame:
     """Add ``maybe``: whether all cells of a digest are set in the filter."""
     shared = digests.sparkSession.sparkContext.broadcast(bitmap)
-    bits = len(bitmap) * 8
 
     def make():
         filter_bits = shared.value
 
         def flag(batch: pa.RecordBatch) -> pa.RecordBatch:
-            digest = batch.column("text_sha256").to_pylist()
-            maybe = np.ones(len(digest), bool)
-            for i in range(HASHES):
-                part = slice(15 * i, 15 * i + 15)
-                cell = np.fromiter((int(d[part], 16) % bits for d in digest), np.int64, len(digest))
-                maybe &= (filter_bits[cell >> 3] >> (cell & 7).astype(np.uint8)) & 1 == 1
+            maybe = _all_set(batch.column("text_sha256").to_pylist(), filter_bits)
             return record_batch(
                 doc_id=batch.column("doc_id"), text_sha256=batch.column("text_sha256"), maybe=maybe
             )
@@ -137,16 +141,24 @@ def duplicate_groups(
 
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of equal texts, the one with the largest id."""
-    kept = duplicate_groups(docs, id_col, text_col).where("kept")
-    kept = kept.select(F.col("doc_id").alias("__id"), F.col("text_sha256").alias("__digest"))
+    """``docs`` with one document of each group of equal texts, the one with the largest id.
+
+    A filter of the repeated texts' digests tells where a text certainly has no copy.
+    Such documents stay where they are; only the others are shuffled.
+    """
+    groups = saved(duplicate_groups(docs, id_col, text_col), "duplicate-groups")
+    repeated = groups.where("kept and group_size > 1")
+    shared = docs.sparkSession.sparkContext.broadcast(_filter(repeated, repeated.count(), MAX_FILTER_BITS, 1))
 
     @F.pandas_udf("string")
-    def digest(texts):
-        return texts.map(lambda t: hashlib.sha256(t.encode().lower()).hexdigest())
+    def digest_if_repeated(texts):
+        digests = texts.map(lambda t: hashlib.sha256(t.encode().lower()).hexdigest())
+        return digests.where(_all_set(digests.tolist(), shared.value), None)
 
-    own = digest(F.coalesce(F.col(f"`{text_col}`"), F.lit("")))
+    own = digest_if_repeated(F.coalesce(F.col(f"`{text_col}`"), F.lit("")))
     marked = docs.withColumn("__digest", own).withColumn("__id", F.col(f"`{id_col}`").cast("long"))
-    same = marked["__digest"].eqNullSafe(kept["__digest"]) & marked["__id"].eqNullSafe(kept["__id"])
-    stays = marked.join(kept, same, "left_semi").dropDuplicates(["__digest", "__id"])
+    kept = groups.where("kept").select(F.col("doc_id").alias("__kept"), F.col("text_sha256").alias("__text"))
+    same = (F.col("__digest") == F.col("__text")) & F.col("__id").eqNullSafe(F.col("__kept"))
+    maybe = marked.where("__digest is not null").join(kept, same, "left_semi").dropDuplicates(["__digest", "__id"])
+    stays = marked.where("__digest is null").unionByName(maybe)
     return stays.select([F.col(f"`{c}`") for c in docs.columns])

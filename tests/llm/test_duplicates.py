@@ -38,6 +38,14 @@ def test_repeated_rows_and_null_ids_are_one_document(spark):
     assert sorted(r.text for r in drop_duplicates(table).collect()) == ["A", "b"]
 
 
+def test_texts_without_copies_are_not_shuffled(spark):
+    rows = [(i, f"text {i % 990}", i) for i in range(1000)]
+    stays = drop_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string, n int"))
+    assert sorted(r.n for r in stays.collect()) == list(range(10, 1000))
+    plan = stays._jdf.queryExecution().optimizedPlan()
+    assert plan.nodeName() == "Union" and "Join" not in plan.children().head().toString()
+
+
 def test_columns_come_through_and_empty_tables_stay_empty(docs):
     assert drop_duplicates(docs).columns == docs.columns == drop_near_duplicates(docs).columns
     none = docs.where("doc_id < 0")
